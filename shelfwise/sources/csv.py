@@ -63,8 +63,10 @@ def csv_append(df: DataFrame, path: str, null_value: str | None = NULL_MARKER) -
     """Append ``df`` to a growing CSV data set.
 
     Every written part file carries its own header line; earlier files are
-    left as they are, and an empty batch writes no data file.
+    left as they are, and an empty batch writes nothing at all.
     """
+    if df.isEmpty():
+        return
     csv_sink(df, path, null_value=null_value, mode="append")
 
 
