@@ -34,6 +34,10 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
 
+    def path_exists(self, path: str) -> bool:
+        fs, hpath = self._fs(path)
+        return bool(fs.exists(hpath))
+
     def _committed_versions(self, name: str) -> list[int]:
         fs, base = self._fs(f"{self.root}/{name}")
         if not fs.exists(base):
