@@ -27,25 +27,29 @@ def _month_number(abbreviation: Column) -> Column:
                             for x in (F.lit(m), F.lit(i))])
     return F.try_element_at(months, F.lower(abbreviation))
 
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# After squeezing, the six leading tokens: weekday, month, day, H:M:S, offset,
+# year; anything after the sixth token is ignored.
+_LAYOUT = (r"^[^ ]+ ([^ ]+) ([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) [^ ]+ "
+           r"([0-9]{1,4})(?: .*)?$")
 
 
 def parse_review_timestamp(c: Column | str) -> Column:
-    """Parse review date text to ``timestamp_ntz``; malformed text gives null."""
-    tokens = F.split(squeeze_whitespace(_col(c)), " ")
-    month = _month_number(F.get(tokens, 1))
-    day_text = F.get(tokens, 2)
-    time_text = F.get(tokens, 3)
-    year_text = F.get(tokens, 5)
-    day = F.when(day_text.rlike("^[0-9]{1,2}$"), day_text.cast("int"))
-    year = F.when(year_text.rlike("^[0-9]{1,4}$"), year_text.cast("int"))
-    hour = F.when(time_text.rlike(_TIME), F.regexp_extract(time_text, _TIME, 1).cast("int"))
-    minute = F.when(time_text.rlike(_TIME), F.regexp_extract(time_text, _TIME, 2).cast("int"))
-    second = F.when(time_text.rlike(_TIME), F.regexp_extract(time_text, _TIME, 3).cast("int"))
+    """Parse review date text to ``timestamp_ntz``; malformed text gives null.
+
+    One pattern match on the squeezed text checks the layout and captures the
+    parts; the squeezed text is computed once per row.
+    """
+    text = squeeze_whitespace(_col(c))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _LAYOUT, i)
+
+    year, day = part(6).cast("int"), part(2).cast("int")
+    hour, minute, second = part(3).cast("int"), part(4).cast("int"), part(5).cast("int")
     # make_timestamp rolls second 60 into the next minute; a written :60 is invalid.
     return F.when(
-        (F.size(tokens) >= 6) & (second < 60) & (year >= 1),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+        text.rlike(_LAYOUT) & (second < 60) & (year >= 1),
+        F.try_make_timestamp_ntz(year, _month_number(part(1)), day, hour, minute, second))
 
 
 def review_date_is_valid(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import parse_review_timestamp, review_date_is_valid
+from shelfwise.functions.dates import parse_review_timestamp
 from shelfwise.functions.text import clean_review_text, squeeze_whitespace
 from shelfwise.operators.versions import latest_by_key
 from shelfwise.schemas import AUTHOR_SPEC, BOOK_SPEC, REVIEW_SPEC, SPECS, USER_SPEC, EntitySpec
@@ -68,22 +68,40 @@ def transform_users(raw: DataFrame) -> DataFrame:
     return process_entity(USER_SPEC, raw)
 
 
-def review_date_failures(raw: DataFrame) -> DataFrame:
-    """Latest review versions whose present date text does not parse.
+def with_parsed_dates(latest: DataFrame) -> DataFrame:
+    """Keep the date texts and add their parses as ``_added_at`` / ``_updated_at``."""
+    return latest.select("*", parse_review_timestamp("review_added_date").alias("_added_at"),
+                         parse_review_timestamp("review_updated_date").alias("_updated_at"))
 
-    ``failed`` is ``added``, ``updated`` or ``both``.  Superseded versions are
-    never listed; null dates are not failures; empty text is.
-    """
-    latest = latest_by_key(raw, REVIEW_SPEC.key)
-    added_bad = ~review_date_is_valid("review_added_date")
-    updated_bad = ~review_date_is_valid("review_updated_date")
-    return (latest.where(added_bad | updated_bad)
+
+def processed_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Processed reviews from ``with_parsed_dates`` output."""
+    return conform(parsed.drop("review_added_date", "review_updated_date")
+                   .withColumnsRenamed({"_added_at": "review_added_date",
+                                        "_updated_at": "review_updated_date"}), REVIEW_SPEC)
+
+
+def failures_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Rows of ``with_parsed_dates`` output whose present date text did not parse."""
+    added_bad = F.col("review_added_date").isNotNull() & F.col("_added_at").isNull()
+    updated_bad = F.col("review_updated_date").isNotNull() & F.col("_updated_at").isNull()
+    return (parsed.where(added_bad | updated_bad)
             .select("review_id", "record_create_timestamp", "review_added_date",
                     "review_updated_date",
                     F.when(added_bad & updated_bad, "both")
                      .when(added_bad, "added").otherwise("updated").alias("failed")))
 
 
+def review_date_failures(raw: DataFrame) -> DataFrame:
+    """Latest review versions whose present date text does not parse.
+
+    ``failed`` is ``added``, ``updated`` or ``both``.  Superseded versions are
+    never listed; null dates are not failures; empty text is.  Each date is
+    parsed once per row and the flags read the parsed columns.
+    """
+    return failures_from_parsed(with_parsed_dates(latest_by_key(raw, REVIEW_SPEC.key)))
+
+
 class ReviewDateError(ValueError):
     """A strict load found review dates that do not parse."""
 
@@ -131,17 +149,18 @@ def transform_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def transform_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the processed reviews and the date quarantine; return the reviews.
 
-    The latest versions are written once, then both outputs are derived from
-    that copy, so the latest-version shuffle runs a single time.
+    The latest versions are selected and both dates parsed in one pass that
+    is written once; the processed table and the quarantine are then plain
+    projections of that copy, so the shuffle and the parse each run once.
     """
     root = run_dir(spark, "transform_reviews")
-    raw = read_versions(spark, source_dir, "reviews")
-    latest_path = f"{root}/latest_reviews"
-    latest_by_key(raw, REVIEW_SPEC.key).write.mode("overwrite").parquet(latest_path)
-    latest = spark.read.parquet(latest_path)
-    review_date_failures(latest).write.mode("overwrite").parquet(f"{root}/review_date_quarantine")
+    parsed_path = f"{root}/parsed_reviews"
+    with_parsed_dates(latest_by_key(read_versions(spark, source_dir, "reviews"),
+                                    REVIEW_SPEC.key)).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    failures_from_parsed(parsed).write.mode("overwrite").parquet(f"{root}/review_date_quarantine")
     out = f"{root}/processed_reviews"
-    conform(parse_review_dates(latest), REVIEW_SPEC).write.mode("overwrite").parquet(out)
+    processed_from_parsed(parsed).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -190,7 +209,10 @@ def parse_date_sql(tokens: str) -> str:
     from shelfwise.functions.dates import MONTH_ABBREVIATIONS
     months = "[" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + "]"
     month = f"list_position({months}, lower({tokens}[2]))"
-    part = lambda i: f"TRY_CAST(split_part({tokens}[4], ':', {i}) AS INTEGER)"
+
+    def part(i: int) -> str:
+        return f"TRY_CAST(split_part({tokens}[4], ':', {i}) AS INTEGER)"
+
     return (
         f"CASE WHEN len({tokens}) >= 6"
         f" AND regexp_full_match({tokens}[3], '[0-9]{{1,2}}')"
