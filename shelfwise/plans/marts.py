@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.filters import filter_above, filter_open_interval
-from shelfwise.operators.quality import check_not_empty, quality_report
+from shelfwise.operators.quality import check_not_empty, quality_report, row_counts
 from shelfwise.operators.ranking import join_leaderboards, leaderboard
 from shelfwise.plans.transforms import processed
 from shelfwise.schemas import AUTHOR_MART_COLUMNS, BOOK_MART_COLUMNS, VERSION_COLUMN
@@ -158,18 +158,20 @@ def refresh_marts(warehouse: Warehouse, marts: Warehouse, start=WINDOW_START, en
     }
     run_lists = {}
     for name, build in builders.items():
-        df = build()
-        # This run's list, written alone first so the intersections read it back.
-        run_path = f"{marts.root}/_runs/{name}"
-        df.write.mode("overwrite").parquet(run_path)
-        run_lists[name] = marts.spark.read.parquet(run_path)
-        write(name, run_lists[name])
+        if mode == "overwrite":
+            marts.replace(name, build())
+            run_lists[name] = marts.read(name)
+        else:
+            # The appended mart also holds earlier runs: keep this run's list apart.
+            run_path = f"{marts.root}/_runs/{name}"
+            build().write.mode("overwrite").parquet(run_path)
+            run_lists[name] = marts.spark.read.parquet(run_path)
+            marts.append(name, run_lists[name])
     write("best_authors", best_authors(run_lists["popular_authors_average_rating"],
                                        run_lists["popular_authors_review_count"]))
     write("best_books", best_books(run_lists["popular_books_average_rating"],
                                    run_lists["popular_books_review_count"]))
     check_not_empty(quality_report({n: run_lists[n] for n in AUTHOR_LISTS + BOOK_LISTS}))
-    from shelfwise.operators.quality import row_counts
     return row_counts({n: marts.read(n) for n in MART_ORDER}, name_column="mart")
 
 
@@ -260,15 +262,10 @@ def _load_warehouse_from_sources(spark: SparkSession, source_dir: str, root: str
 
 
 def refresh_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily analytics run over warehouse tables built from the landed data.
-
-    Runs twice: the rerun overwrites, so its counts equal the first run's.
-    """
+    """Daily analytics run over warehouse tables built from the landed data."""
     root = run_dir(spark, "refresh_marts")
     warehouse = _load_warehouse_from_sources(spark, source_dir, root)
-    marts = Warehouse(spark, f"{root}/marts")
-    refresh_marts(warehouse, marts)
-    return refresh_marts(warehouse, marts)
+    return refresh_marts(warehouse, Warehouse(spark, f"{root}/marts"))
 
 
 def marts_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
