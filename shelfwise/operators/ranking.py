@@ -55,10 +55,12 @@ def join_leaderboards(by_rating: DataFrame, by_count: DataFrame, key: str,
     """Keys on both lists; one row per pair of list rows with the same key.
 
     Attributes come from the rating list; the count comes from the count list.
-    Both inputs are top-k lists, so the count side is broadcast.
+    Both inputs are small top-k lists (written marts), so Spark's own size
+    check picks a broadcast join; nothing is forced, since repeated dimension
+    rows give the lists no fixed row bound.
     """
     counts = by_count.select(key, count_column)
-    return by_rating.join(F.broadcast(counts), on=key, how="inner")
+    return by_rating.join(counts, on=key, how="inner")
 
 
 def order_by_metric(df: DataFrame, metric: str, key: str) -> DataFrame:

@@ -133,6 +133,36 @@ def filter_review_window(reviews: DataFrame, start=WINDOW_START, end=WINDOW_END)
             .select("review_id", "author_id", "book_id", "review_rating", VERSION_COLUMN))
 
 
+def author_catalogue_size(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """Per processed author: distinct processed books naming them and the mean
+    stored rating of those book rows (authors without books get 0 and null)."""
+    per_author = (books.where(F.col("authors").isNotNull()).groupBy("authors").agg(
+        F.count_distinct("book_id").alias("books"),
+        F.avg("average_rating").alias("mean_book_rating"))
+        .withColumnRenamed("authors", "author_id"))
+    return (authors.select("author_id", "name").join(per_author, "author_id", "left")
+            .select("author_id", "name", F.coalesce("books", F.lit(0)).alias("books"),
+                    "mean_book_rating"))
+
+
+def weekly_top_books(reviews: DataFrame, books: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The book review-count leaderboard for every ISO week (Monday start).
+
+    As the monthly author backfill: both week bounds are excluded, ties go to
+    the smaller book id (null last), and the book join comes after the cut.
+    """
+    from pyspark.sql import Window
+    week_start = F.date_trunc("week", F.col(VERSION_COLUMN))
+    facts = (reviews.where(F.col(VERSION_COLUMN).isNotNull()
+                           & (F.col(VERSION_COLUMN) != week_start))
+             .select(F.to_date(week_start).alias("week"), "book_id", "review_id"))
+    counts = facts.groupBy("week", "book_id").agg(F.count("review_id").alias("review_count"))
+    w = Window.partitionBy("week").orderBy(F.desc("review_count"), F.asc_nulls_last("book_id"))
+    top = counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    return (top.join(books.select("book_id", "title"), on="book_id", how="inner")
+            .select("week", "book_id", "review_count", "title"))
+
+
 # -- jobs ----------------------------------------------------------------------
 
 def daily_review_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,6 +217,16 @@ def filter_review_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return filter_review_window(processed(spark, source_dir, "reviews"))
 
 
+def author_catalogue_size_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return author_catalogue_size(processed(spark, source_dir, "books"),
+                                 processed(spark, source_dir, "authors"))
+
+
+def weekly_top_books_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weekly_top_books(processed(spark, source_dir, "reviews"),
+                            processed(spark, source_dir, "books"))
+
+
 # -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---
 R = PROCESSED_REVIEWS_SQL
 
@@ -250,3 +290,19 @@ FILTER_REVIEW_WINDOW_SQL = (
 EXACT_DISTINCT_REVIEWERS_PER_BOOK_SQL = (
     "SELECT book_id, count(DISTINCT user_id) AS reviewers "
     f"FROM {R} r WHERE book_id IS NOT NULL GROUP BY 1")
+
+AUTHOR_CATALOGUE_SIZE_SQL = (
+    "SELECT a.author_id, a.name, coalesce(b.books, 0) AS books, b.mean_book_rating FROM "
+    f"{PROCESSED_AUTHORS_SQL} a LEFT JOIN (SELECT authors, count(DISTINCT book_id) AS books, "
+    f"avg(average_rating) AS mean_book_rating FROM {PROCESSED_BOOKS_SQL} x "
+    "WHERE authors IS NOT NULL GROUP BY 1) b ON a.author_id = b.authors")
+
+WEEKLY_TOP_BOOKS_BACKFILL_SQL = (
+    "SELECT t.week, t.book_id, t.review_count, b.title FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY week ORDER BY review_count DESC, "
+    "book_id ASC NULLS LAST) AS rk FROM ("
+    "SELECT CAST(date_trunc('week', record_create_timestamp) AS DATE) AS week, book_id, "
+    f"count(review_id) AS review_count FROM {R} r "
+    "WHERE record_create_timestamp <> date_trunc('week', record_create_timestamp) "
+    f"GROUP BY 1, 2)) t JOIN {PROCESSED_BOOKS_SQL} b ON b.book_id = t.book_id "
+    f"WHERE t.rk <= {TOP_K}")
