@@ -23,7 +23,7 @@ from shelfwise.session import run_dir, source_table
 from shelfwise.sources.csv import (NULL_MARKER, csv_append, csv_load_typed, csv_scan_inferred,
                                    csv_sink)
 from shelfwise.sources.landing import landing_ingest, landing_manifest
-from shelfwise.sources.tables import Warehouse
+from shelfwise.sources.tables import Warehouse, write_bucketed, write_spread
 
 # Landing time that splits the landed files into a stored and a staged batch.
 BATCH_CUT = "2024-04-01 00:00:00"
@@ -199,20 +199,15 @@ def bucketed_author_reviews(authors: DataFrame, reviews: DataFrame, root: str,
     side by side with no shuffle.  Books and users, which have no co-located
     partner, are spread evenly over ``buckets`` files instead.
     """
-    spark = authors.sparkSession
     prefix = "shelfwise_" + root.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    names = {}
-    for entity, df in (("authors", authors), ("reviews", reviews)):
-        names[entity] = f"{prefix}_{entity}"
-        (df.write.mode("overwrite").bucketBy(buckets, "author_id").sortBy("author_id")
-         .option("path", f"{root}/{entity}").saveAsTable(names[entity]))
+    a = write_bucketed(authors, f"{prefix}_authors", "author_id", buckets, f"{root}/authors")
+    r = write_bucketed(reviews, f"{prefix}_reviews", "author_id", buckets, f"{root}/reviews")
     for entity, df in (("books", books), ("users", users)):
         if df is not None:
-            df.repartition(buckets).write.mode("overwrite").parquet(f"{root}/{entity}")
-    a = spark.table(names["authors"]).select("author_id", "name")
-    r = spark.table(names["reviews"]).select("review_id", "author_id", "review_rating")
-    return r.join(a, on="author_id", how="inner").select("review_id", "author_id", "name",
-                                                         "review_rating")
+            write_spread(df, f"{root}/{entity}", buckets)
+    return (r.select("review_id", "author_id", "review_rating")
+            .join(a.select("author_id", "name"), on="author_id", how="inner")
+            .select("review_id", "author_id", "name", "review_rating"))
 
 
 def bucketed_author_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:

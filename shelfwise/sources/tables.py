@@ -106,3 +106,20 @@ class Warehouse:
         """
         target = self.read_or_empty(name, schema, before=version)
         return self.replace(name, upsert(target, staged, key), version)
+
+
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Save ``df`` as catalog table ``table`` at ``path``, bucketed and sorted on ``key``.
+
+    Two tables bucketed on the same key with the same bucket count join
+    bucket by bucket, with no shuffle.  Returns the table as read back.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
+def write_spread(df: DataFrame, path: str, files: int) -> DataFrame:
+    """Write ``df`` spread evenly over ``files`` files (round-robin) and read it back."""
+    df.repartition(files).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
