@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import _col, squeeze_whitespace
+from shelfwise.functions.text import as_column, squeeze_whitespace
 
 # English month abbreviations, lower case, January first.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
@@ -39,7 +39,7 @@ def parse_review_timestamp(c: Column | str) -> Column:
     One pattern match on the squeezed text checks the layout and captures the
     parts; the squeezed text is computed once per row.
     """
-    text = squeeze_whitespace(_col(c))
+    text = squeeze_whitespace(as_column(c))
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, _LAYOUT, i)
@@ -54,4 +54,4 @@ def parse_review_timestamp(c: Column | str) -> Column:
 
 def review_date_is_valid(c: Column | str) -> Column:
     """True when the text is null or parses; false for present, unparsable text."""
-    return _col(c).isNull() | parse_review_timestamp(c).isNotNull()
+    return as_column(c).isNull() | parse_review_timestamp(c).isNotNull()

@@ -25,7 +25,7 @@ WHITESPACE_RUN_RE2 = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+")
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -35,7 +35,7 @@ def squeeze_whitespace(c: Column | str) -> Column:
     Null stays null and only-whitespace gives ``''``.  Applying it twice
     changes nothing.
     """
-    return F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))
+    return F.trim(F.regexp_replace(as_column(c), WHITESPACE_RUN, " "))
 
 
 def clean_review_text(c: Column | str) -> Column:
@@ -44,4 +44,4 @@ def clean_review_text(c: Column | str) -> Column:
     Line feeds are deleted first, so the words around one fuse
     (``"one\\ntwo"`` becomes ``"onetwo"``); then whitespace is squeezed.
     """
-    return squeeze_whitespace(F.replace(_col(c), F.lit("\n"), F.lit("")))
+    return squeeze_whitespace(F.replace(as_column(c), F.lit("\n"), F.lit("")))

@@ -35,7 +35,8 @@ def parse_review_dates(df: DataFrame) -> DataFrame:
     return df
 
 
-def _clean(spec: EntitySpec, latest: DataFrame) -> DataFrame:
+def clean_latest(spec: EntitySpec, latest: DataFrame) -> DataFrame:
+    """Apply the entity's cleaning to rows already cut to their latest version."""
     if spec.entity == "authors":
         return clean_author_names(latest)
     if spec.entity == "reviews":
@@ -45,7 +46,7 @@ def _clean(spec: EntitySpec, latest: DataFrame) -> DataFrame:
 
 def process_entity(spec: EntitySpec, raw: DataFrame) -> DataFrame:
     """Latest versions of one entity, cleaned and conformed to its schema."""
-    return conform(_clean(spec, latest_by_key(raw, spec.key)), spec)
+    return conform(clean_latest(spec, latest_by_key(raw, spec.key)), spec)
 
 
 def transform_authors(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ NULL_MARKER = "\u0000"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _writer_options(null_value: str | None) -> dict[str, str]:
+def writer_options(null_value: str | None) -> dict[str, str]:
     options = {
         "header": "true",
         "sep": ",",
@@ -35,7 +35,7 @@ def _writer_options(null_value: str | None) -> dict[str, str]:
     return options
 
 
-def _reader_options(null_value: str | None) -> dict[str, str]:
+def reader_options(null_value: str | None) -> dict[str, str]:
     options = {
         "header": "true",
         "sep": ",",
@@ -56,7 +56,7 @@ def _reader_options(null_value: str | None) -> dict[str, str]:
 def csv_sink(df: DataFrame, path: str, null_value: str | None = NULL_MARKER,
              mode: str = "overwrite") -> None:
     """Write ``df`` as headed CSV, replacing an earlier export at ``path``."""
-    df.write.mode(mode).options(**_writer_options(null_value)).csv(path)
+    df.write.mode(mode).options(**writer_options(null_value)).csv(path)
 
 
 def csv_append(df: DataFrame, path: str, null_value: str | None = NULL_MARKER) -> None:
@@ -77,12 +77,12 @@ def csv_load_typed(spark: SparkSession, path: str, schema: T.StructType,
     The header must name the declared columns (checked, not ignored), and a
     value that does not parse as its declared type fails the load.
     """
-    return (spark.read.schema(schema).options(**_reader_options(null_value))
+    return (spark.read.schema(schema).options(**reader_options(null_value))
             .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
 
 
 def csv_scan_inferred(spark: SparkSession, path: str,
                       null_value: str | None = None) -> DataFrame:
     """Read headed CSV with column types inferred from the text."""
-    return (spark.read.options(**_reader_options(null_value))
+    return (spark.read.options(**reader_options(null_value))
             .option("inferSchema", "true").csv(path))
