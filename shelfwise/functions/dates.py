@@ -29,8 +29,8 @@ def _month_number(abbreviation: Column) -> Column:
 
 # After squeezing, the six leading tokens: weekday, month, day, H:M:S, offset,
 # year; anything after the sixth token is ignored.
-_LAYOUT = (r"^[^ ]+ ([^ ]+) ([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) [^ ]+ "
-           r"([0-9]{1,4})(?: .*)?$")
+_LAYOUT = (r"^[^ ]+ ([^ ]+) ([0-9]{1,9}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) [^ ]+ "
+           r"([0-9]{1,9})(?: .*)?$")
 
 
 def parse_review_timestamp(c: Column | str) -> Column:
@@ -42,14 +42,16 @@ def parse_review_timestamp(c: Column | str) -> Column:
     text = squeeze_whitespace(as_column(c))
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, _LAYOUT, i)
+        # try_cast: a row that does not match extracts '' and must give null, not fail.
+        return F.regexp_extract(text, _LAYOUT, i).try_cast("int")
 
-    year, day = part(6).cast("int"), part(2).cast("int")
-    hour, minute, second = part(3).cast("int"), part(4).cast("int"), part(5).cast("int")
+    year, day = part(6), part(2)
+    hour, minute, second = part(3), part(4), part(5)
+    month = _month_number(F.regexp_extract(text, _LAYOUT, 1))
     # make_timestamp rolls second 60 into the next minute; a written :60 is invalid.
     return F.when(
-        text.rlike(_LAYOUT) & (second < 60) & (year >= 1),
-        F.try_make_timestamp_ntz(year, _month_number(part(1)), day, hour, minute, second))
+        text.rlike(_LAYOUT) & (second < 60) & (year >= 1) & (year <= 9999),
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def review_date_is_valid(c: Column | str) -> Column:

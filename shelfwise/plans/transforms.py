@@ -216,11 +216,11 @@ def parse_date_sql(tokens: str) -> str:
 
     return (
         f"CASE WHEN len({tokens}) >= 6"
-        f" AND regexp_full_match({tokens}[3], '[0-9]{{1,2}}')"
+        f" AND regexp_full_match({tokens}[3], '[0-9]{{1,9}}')"
         f" AND regexp_full_match({tokens}[4], '[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')"
-        f" AND regexp_full_match({tokens}[6], '[0-9]{{1,4}}')"
+        f" AND regexp_full_match({tokens}[6], '[0-9]{{1,9}}')"
         f" AND coalesce({month}, 0) > 0 AND {part(3)} < 60"
-        f" AND TRY_CAST({tokens}[6] AS INTEGER) >= 1"
+        f" AND TRY_CAST({tokens}[6] AS INTEGER) BETWEEN 1 AND 9999"
         f" THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d',"
         f" TRY_CAST({tokens}[6] AS INTEGER), {month}, TRY_CAST({tokens}[3] AS INTEGER),"
         f" {part(1)}, {part(2)}, {part(3)}), '%Y-%m-%d %H:%M:%S') END")

@@ -60,3 +60,10 @@ def test_parse_review_timestamp_malformed_gives_null(spark):
               "Mon Jan 1 10:00:60 +0000 2020", "Mon Jam 1 10:00:00 +0000 2020",
               "Mon Jan x1 10:00:00 +0000 2020", "Mon Jan 1 10:00 +0000 2020"]
     assert _one(spark, parse_review_timestamp, values) == [None] * len(values)
+
+
+def test_parse_review_timestamp_reads_numbers_like_integers(spark):
+    values = ["Mon Jan 001 10:00:00 +0000 2020", "Mon Jan 1 10:00:00 +0000 0020",
+              "Mon Jan 1 10:00:00 +0000 20201", "Mon Jan 1 10:00:00 +0000 0"]
+    assert _one(spark, parse_review_timestamp, values) == [
+        dt.datetime(2020, 1, 1, 10), dt.datetime(20, 1, 1, 10), None, None]
