@@ -125,7 +125,7 @@ def null_key_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
              .select(F.lit(name).alias("table_name"), "*")
              for name, df in _versions(spark, source_dir).items()]
     out = f"{run_dir(spark, 'null_key_quarantine')}/null_key_quarantine"
-    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(out)
+    reduce(DataFrame.unionByName, parts).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -172,8 +172,7 @@ def max_version_per_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def author_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the author history table."""
     out = f"{run_dir(spark, 'author_history')}/author_history"
-    author_history(read_versions(spark, source_dir, "authors")).write.mode(
-        "overwrite").parquet(out)
+    author_history(read_versions(spark, source_dir, "authors")).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -182,7 +181,7 @@ def warehouse_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFram
     report = quality_report({e: processed(spark, source_dir, e)
                              for e in ("authors", "reviews", "books", "users")})
     out = f"{run_dir(spark, 'warehouse_quality_gate')}/report"
-    report.write.mode("overwrite").parquet(out)
+    report.write.parquet(out)
     report = spark.read.parquet(out)
     check_not_empty(report)
     return report

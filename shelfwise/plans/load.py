@@ -45,7 +45,7 @@ def load_warehouse(files: DataFrame, versions: dict[str, DataFrame], root: str,
     """
     spark = files.sparkSession
     manifest_path = f"{root}/manifest"
-    landing_manifest(files).write.mode("overwrite").parquet(manifest_path)
+    landing_manifest(files).write.parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     ingested = {r["entity"]: r["rows"] for r in
                 landing_ingest(manifest, versions, f"{root}/working").collect()}
@@ -53,9 +53,9 @@ def load_warehouse(files: DataFrame, versions: dict[str, DataFrame], root: str,
         if entity not in ingested:
             continue
         spec = SPECS[entity]
-        working = spark.read.parquet(f"{root}/working/{entity}")
+        working = Warehouse(spark, f"{root}/working").read(entity)
         processed_path = f"{root}/processed/{entity}"
-        process_entity(spec, working).write.mode("overwrite").parquet(processed_path)
+        process_entity(spec, working).write.parquet(processed_path)
         # Typed staging: the processed files read back under the declared schema.
         staging = spark.read.schema(spec.schema).parquet(processed_path)
         if mode == "replace":
@@ -107,7 +107,7 @@ def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = load_warehouse(source_table(spark, source_dir, "landing_files"),
                          landed_versions(spark, source_dir), f"{root}/run1",
                          Warehouse(spark, f"{root}/warehouse"))
-    out.write.mode("overwrite").parquet(f"{root}/summary")
+    out.write.parquet(f"{root}/summary")
     return spark.read.parquet(f"{root}/summary")
 
 
@@ -119,7 +119,7 @@ def load_warehouse_replace_job(spark: SparkSession, source_dir: str) -> DataFram
     warehouse = Warehouse(spark, f"{root}/warehouse")
     load_warehouse(_cut(files, True), versions, f"{root}/run1", warehouse, mode="upsert")
     out = load_warehouse(_cut(files, False), versions, f"{root}/run2", warehouse, mode="replace")
-    out.write.mode("overwrite").parquet(f"{root}/summary")
+    out.write.parquet(f"{root}/summary")
     return spark.read.parquet(f"{root}/summary").select("entity", "warehouse_rows",
                                                           "warehouse_keys")
 
@@ -158,11 +158,13 @@ def reviews_not_restaged_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _csv_round_trip(spark: SparkSession, source_dir: str, entity: str, job: str) -> DataFrame:
+    """Export the processed entity as a new CSV version and load it back typed."""
     spec = SPECS[entity]
-    root = run_dir(spark, job)
+    exports = Warehouse(spark, f"{run_dir(spark, job)}/exports")
     processed = process_entity(spec, source_table(spark, source_dir, spec.versions_table))
-    csv_sink(processed, f"{root}/processed_{entity}_csv")
-    return csv_load_typed(spark, f"{root}/processed_{entity}_csv", spec.schema)
+    name = f"processed_{entity}_csv"
+    csv_sink(processed, exports.new_version_path(name))
+    return csv_load_typed(spark, exports.path(name), spec.schema)
 
 
 def stage_typed_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +262,7 @@ def wide_feed_to_landing(wide: DataFrame, landing_dir: str) -> DataFrame:
 def wide_feed_to_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "wide_feed_to_landing")
     out = wide_feed_to_landing(source_table(spark, source_dir, "wide_records"), f"{root}/landing")
-    out.write.mode("overwrite").parquet(f"{root}/summary")
+    out.write.parquet(f"{root}/summary")
     return spark.read.parquet(f"{root}/summary")
 
 

@@ -9,6 +9,8 @@ the cut.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,8 +165,8 @@ def refresh_marts(warehouse: Warehouse, marts: Warehouse, start=WINDOW_START, en
             run_lists[name] = marts.read(name)
         else:
             # The appended mart also holds earlier runs: keep this run's list apart.
-            run_path = f"{marts.root}/_runs/{name}"
-            build().write.mode("overwrite").parquet(run_path)
+            run_path = f"{marts.root}/_runs/{uuid.uuid4().hex}/{name}"
+            build().write.parquet(run_path)
             run_lists[name] = marts.spark.read.parquet(run_path)
             marts.append(name, run_lists[name])
     write("best_authors", best_authors(run_lists["popular_authors_average_rating"],
@@ -280,7 +282,7 @@ def marts_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
         "popular_books_average_rating": popular_books_average_rating(reviews, books),
     })
     root = run_dir(spark, "marts_quality_gate")
-    report.write.mode("overwrite").parquet(f"{root}/report")
+    report.write.parquet(f"{root}/report")
     report = spark.read.parquet(f"{root}/report")
     check_not_empty(report)
     return report
@@ -299,14 +301,16 @@ def mart_append_rerun_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_top_authors_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the monthly leaderboards, one partition per month, and return them.
 
-    Dynamic partition overwrite replaces only the months being written.
+    The mart is a versioned table partitioned by month: a backfill writes a
+    new version holding every month it computed, which replaces the earlier
+    contents of those months once committed.
     """
-    out = f"{run_dir(spark, 'monthly_top_authors_backfill')}/monthly_top_authors"
-    (monthly_top_authors(processed(spark, source_dir, "reviews"),
-                         processed(spark, source_dir, "authors"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(out))
-    return spark.read.parquet(out).select("month", "author_id", "review_count", "name")
+    marts = Warehouse(spark, run_dir(spark, "monthly_top_authors_backfill"))
+    marts.replace("monthly_top_authors",
+                  monthly_top_authors(processed(spark, source_dir, "reviews"),
+                                      processed(spark, source_dir, "authors")),
+                  partition_by=["month"])
+    return marts.read("monthly_top_authors").select("month", "author_id", "review_count", "name")
 
 
 # -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---

@@ -59,10 +59,10 @@ class RatingModel:
             "prediction", F.lit(self.mean) + F.when(F.isnan(factor), 0.0).otherwise(factor))
 
     def save(self, path: str) -> None:
-        self.als.write().overwrite().save(f"{path}/als")
+        self.als.write().save(f"{path}/als")
         spark = self.als.userFactors.sparkSession
-        spark.createDataFrame([(self.mean,)], "global_mean double").write.mode(
-            "overwrite").parquet(f"{path}/global_mean")
+        spark.createDataFrame([(self.mean,)], "global_mean double").write.parquet(
+            f"{path}/global_mean")
 
 
 def holdout_report(pairs: DataFrame, seed: int = 11, **fit_args) -> DataFrame:
@@ -107,11 +107,11 @@ def learned_book_recommendations_job(spark: SparkSession, source_dir: str) -> Da
     """Train, save the model and its held-out report, write the recommendations."""
     root = run_dir(spark, "learned_book_recommendations")
     pairs_path = f"{root}/training_pairs"
-    training_pairs(processed(spark, source_dir, "reviews")).write.mode("overwrite").parquet(
+    training_pairs(processed(spark, source_dir, "reviews")).write.parquet(
         pairs_path)
     pairs = spark.read.parquet(pairs_path)
-    holdout_report(pairs).write.mode("overwrite").parquet(f"{root}/holdout_report")
+    holdout_report(pairs).write.parquet(f"{root}/holdout_report")
     model = RatingModel.fit(pairs)
     model.save(f"{root}/model")
-    recommend_unrated(model, pairs).write.mode("overwrite").parquet(f"{root}/recommendations")
+    recommend_unrated(model, pairs).write.parquet(f"{root}/recommendations")
     return spark.read.parquet(f"{root}/recommendations")

@@ -128,7 +128,7 @@ def processed(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
 
 def _write_processed(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     out = f"{run_dir(spark, f'transform_{entity}')}/processed_{entity}"
-    processed(spark, source_dir, entity).write.mode("overwrite").parquet(out)
+    processed(spark, source_dir, entity).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -157,19 +157,18 @@ def transform_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "transform_reviews")
     parsed_path = f"{root}/parsed_reviews"
     with_parsed_dates(latest_by_key(read_versions(spark, source_dir, "reviews"),
-                                    REVIEW_SPEC.key)).write.mode("overwrite").parquet(parsed_path)
+                                    REVIEW_SPEC.key)).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    failures_from_parsed(parsed).write.mode("overwrite").parquet(f"{root}/review_date_quarantine")
+    failures_from_parsed(parsed).write.parquet(f"{root}/review_date_quarantine")
     out = f"{root}/processed_reviews"
-    processed_from_parsed(parsed).write.mode("overwrite").parquet(out)
+    processed_from_parsed(parsed).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def review_date_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the latest review rows with unparsable date text."""
     out = f"{run_dir(spark, 'review_date_quarantine')}/review_date_quarantine"
-    review_date_failures(read_versions(spark, source_dir, "reviews")).write.mode(
-        "overwrite").parquet(out)
+    review_date_failures(read_versions(spark, source_dir, "reviews")).write.parquet(out)
     return spark.read.parquet(out)
 
 

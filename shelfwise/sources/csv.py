@@ -54,8 +54,13 @@ def reader_options(null_value: str | None) -> dict[str, str]:
 
 
 def csv_sink(df: DataFrame, path: str, null_value: str | None = NULL_MARKER,
-             mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV, replacing an earlier export at ``path``."""
+             mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV at ``path``.
+
+    By default an existing ``path`` is an error: to replace an export, write
+    a new version folder (``Warehouse.new_version_path``) so the earlier one
+    stays readable until the new one has committed.
+    """
     df.write.mode(mode).options(**writer_options(null_value)).csv(path)
 
 

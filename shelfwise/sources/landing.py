@@ -47,23 +47,25 @@ def allow_listed_rows(manifest: DataFrame, versions: DataFrame, entity: str) ->
 
 def landing_ingest(manifest: DataFrame, versions: dict[str, DataFrame],
                    working_dir: str) -> DataFrame:
-    """Copy each present entity's allow-listed rows to ``working_dir/<entity>``.
+    """Copy each present entity's allow-listed rows into the working zone.
 
-    The working copy of an entity is overwritten only when the entity has an
-    allow-listed file; the landing zone is only read.  Returns one row per
-    present entity: ``entity``, ``files`` and ``rows`` copied (counted from
-    the written copies).
+    The working zone is a folder of versioned tables (``Warehouse``): an
+    entity with an allow-listed file gets a new version that replaces its
+    earlier copy once committed; other entities and the landing zone are
+    untouched.  Returns one row per present entity: ``entity``, ``files`` and
+    ``rows`` copied (counted from the written copies).
     """
+    from shelfwise.sources.tables import Warehouse
     spark = manifest.sparkSession
+    working = Warehouse(spark, working_dir)
     file_counts = {r["entity"]: r["files"] for r in
                    manifest.groupBy("entity").agg(F.count(F.lit(1)).alias("files")).collect()}
     parts = []
-    for entity, spec in SPECS.items():
+    for entity in SPECS:
         if not file_counts.get(entity):
             continue
-        target = f"{working_dir}/{entity}"
-        allow_listed_rows(manifest, versions[entity], entity).write.mode("overwrite").parquet(target)
-        parts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows"))
+        working.replace(entity, allow_listed_rows(manifest, versions[entity], entity))
+        parts.append(working.read(entity).agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(entity).alias("entity"),
                              F.lit(file_counts[entity]).cast("long").alias("files"), "rows"))
     if not parts:

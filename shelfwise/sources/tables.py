@@ -1,24 +1,27 @@
 """Warehouse tables stored as versioned Parquet folders.
 
-Each table lives under ``<root>/<name>/`` with one folder per version
-(``v00000001``, ``v00000002`` ...).  A write goes to a new version folder and
+Each table lives under ``<root>/<name>/`` with one folder per written
+version (``v00000001-<token>``).  A write always goes to a new folder and
 becomes current only when Spark's job commit has written its ``_SUCCESS``
 marker, so a failed or interrupted write (a lost executor, a killed job)
-leaves the previous version in place and readers never see half a table.
-Rewriting a version number (a replayed streaming batch) replaces only that
-version, which the same job wrote.  One writer per table is assumed.
+leaves the previous version current and readers never see half a table.
+Nothing is ever deleted: replacing a table adds a version.  A replayed
+streaming batch writes its version number again in a new folder; the newest
+committed folder of the highest version is current, and a replay holds the
+same rows.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfwise.operators.merge import upsert
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
 class Warehouse:
@@ -38,59 +41,74 @@ class Warehouse:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _committed_versions(self, name: str) -> list[int]:
+    def _committed(self, name: str) -> list[tuple[int, int, str]]:
+        """(version, commit time, folder) of every committed version, oldest first."""
         fs, base = self._fs(f"{self.root}/{name}")
         if not fs.exists(base):
             return []
         jvm = self.spark._jvm
         found = []
         for status in fs.listStatus(base):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
+            folder = status.getPath().getName()
+            m = _VERSION.match(folder)
+            if not (m and status.isDirectory()):
+                continue
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append((int(m.group(1)), fs.getFileStatus(marker).getModificationTime(),
+                              folder))
         return sorted(found)
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:08d}"
-
     # -- public API ----------------------------------------------------------
     def current_version(self, name: str, before: int | None = None) -> int | None:
-        """The newest committed version (optionally older than ``before``)."""
-        versions = [v for v in self._committed_versions(name) if before is None or v < before]
-        return versions[-1] if versions else None
+        """The newest committed version number (optionally older than ``before``)."""
+        found = self._current(name, before)
+        return found[0] if found else None
+
+    def _current(self, name: str, before: int | None = None):
+        committed = [c for c in self._committed(name) if before is None or c[0] < before]
+        return committed[-1] if committed else None
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return self._current(name) is not None
 
-    def path(self, name: str) -> str:
-        version = self.current_version(name)
-        if version is None:
+    def path(self, name: str, before: int | None = None) -> str:
+        """Folder of the current version (format-agnostic)."""
+        found = self._current(name, before)
+        if found is None:
             raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
-        return self._version_path(name, version)
+        return f"{self.root}/{name}/{found[2]}"
 
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        version = self.current_version(name, before)
+    def new_version_path(self, name: str, version: int | None = None) -> str:
+        """A fresh folder for the table's next (or the given) version."""
         if version is None:
-            raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(self._version_path(name, version))
+            committed = self._committed(name)
+            version = max((c[0] for c in committed), default=0) + 1
+        return f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, before))
 
     def read_or_empty(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        if self.current_version(name, before) is None:
+        if self._current(name, before) is None:
             return self.spark.createDataFrame([], schema)
         return self.read(name, before)
 
-    def replace(self, name: str, df: DataFrame, version: int | None = None) -> str:
+    def replace(self, name: str, df: DataFrame, version: int | None = None,
+                partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next (or the given) version."""
-        if version is None:
-            latest = self._committed_versions(name)
-            version = (latest[-1] + 1) if latest else 1
-        path = self._version_path(name, version)
-        df.write.mode("overwrite").parquet(path)
+        path = self.new_version_path(name, version)
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to the current version, creating the table if absent."""
+        """Add rows to the current version, creating the table if absent.
+
+        Appending adds files next to the current ones and removes nothing.
+        """
         if not self.exists(name):
             return self.replace(name, df)
         path = self.path(name)
@@ -114,12 +132,12 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
     Two tables bucketed on the same key with the same bucket count join
     bucket by bucket, with no shuffle.  Returns the table as read back.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
 
 def write_spread(df: DataFrame, path: str, files: int) -> DataFrame:
     """Write ``df`` spread evenly over ``files`` files (round-robin) and read it back."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    df.repartition(files).write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -27,9 +27,14 @@ def test_csv_round_trip_keeps_text_nulls_and_microseconds(spark, tmp_path):
     csv_sink(df, path)
     back = csv_load_typed(spark, path, USERS)
     assert canonical(back.collect()) == canonical(df.collect())
-    # Writing again replaces the earlier export.
-    csv_sink(df.limit(2), path)
-    assert csv_load_typed(spark, path, USERS).count() == 2
+    # An existing export is never overwritten in place.
+    with pytest.raises(Exception):
+        csv_sink(df.limit(2), path)
+    # A new export version replaces the earlier one for readers once committed.
+    exports = Warehouse(spark, str(tmp_path / "exports"))
+    csv_sink(df, exports.new_version_path("users"))
+    csv_sink(df.limit(2), exports.new_version_path("users"))
+    assert csv_load_typed(spark, exports.path("users"), USERS).count() == 2
 
 
 def test_csv_append_header_once_per_file_and_empty_batch(spark, tmp_path):
@@ -65,7 +70,7 @@ def test_warehouse_versions_and_uncommitted_write(spark, tmp_path):
               spark.createDataFrame([], schema).schema)
     assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "b"), (2, "c")]
     # A version folder without a commit marker (an interrupted write) is ignored.
-    os.makedirs(tmp_path / "wh" / "t" / "v00000009")
+    os.makedirs(tmp_path / "wh" / "t" / "v00000009-0123abcd")
     assert wh.current_version("t") == 2
     wh.append("t", spark.createDataFrame([(3, "d")], schema))
     assert wh.read("t").count() == 3
