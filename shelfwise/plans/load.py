@@ -44,20 +44,22 @@ def load_warehouse(files: DataFrame, versions: dict[str, DataFrame], root: str,
     Returns per entity: ``landed_rows``, ``warehouse_rows``, ``warehouse_keys``.
     """
     spark = files.sparkSession
-    manifest_path = f"{root}/manifest"
-    landing_manifest(files).write.parquet(manifest_path)
-    manifest = spark.read.parquet(manifest_path)
+    # Each zone is a folder of versioned tables, so rerunning over the same
+    # root adds versions instead of failing or deleting the last run's files.
+    zones = Warehouse(spark, root)
+    zones.replace("manifest", landing_manifest(files))
+    manifest = zones.read("manifest")
     ingested = {r["entity"]: r["rows"] for r in
                 landing_ingest(manifest, versions, f"{root}/working").collect()}
+    working = Warehouse(spark, f"{root}/working")
+    processed_zone = Warehouse(spark, f"{root}/processed")
     for entity in ENTITY_ORDER:
         if entity not in ingested:
             continue
         spec = SPECS[entity]
-        working = Warehouse(spark, f"{root}/working").read(entity)
-        processed_path = f"{root}/processed/{entity}"
-        process_entity(spec, working).write.parquet(processed_path)
+        processed_zone.replace(entity, process_entity(spec, working.read(entity)))
         # Typed staging: the processed files read back under the declared schema.
-        staging = spark.read.schema(spec.schema).parquet(processed_path)
+        staging = spark.read.schema(spec.schema).parquet(processed_zone.path(entity))
         if mode == "replace":
             warehouse.replace(entity, staging)
         else:
