@@ -29,6 +29,7 @@ from shelfwise.plans.transforms import processed
 from shelfwise.session import run_dir
 
 TOP_N = 10
+INT_MAX = 2 ** 31 - 1
 
 
 def training_pairs(reviews: DataFrame) -> DataFrame:
@@ -47,7 +48,11 @@ class RatingModel:
     @classmethod
     def fit(cls, pairs: DataFrame, rank: int = 4, reg: float = 0.5, max_iter: int = 10,
             seed: int = 7) -> "RatingModel":
-        mean = pairs.agg(F.avg("rating")).first()[0]
+        stats = pairs.agg(F.avg("rating"), F.min("user_id"), F.max("user_id"),
+                          F.min("book_id"), F.max("book_id")).first()
+        mean = stats[0]
+        if any(v is not None and not 0 <= v <= INT_MAX for v in stats[1:]):
+            raise ValueError("ALS needs user and book ids in 0..2^31-1; index the ids first")
         als = ALS(userCol="user_id", itemCol="book_id", ratingCol="centred", rank=rank,
                   regParam=reg, maxIter=max_iter, seed=seed, coldStartStrategy="nan")
         return cls(mean, als.fit(pairs.withColumn("centred", F.col("rating") - F.lit(mean))))
