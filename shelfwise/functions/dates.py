@@ -27,31 +27,35 @@ def _month_number(abbreviation: Column) -> Column:
                             for x in (F.lit(m), F.lit(i))])
     return F.try_element_at(months, F.lower(abbreviation))
 
-# After squeezing, the six leading tokens: weekday, month, day, H:M:S, offset,
-# year; anything after the sixth token is ignored.
-_LAYOUT = (r"^[^ ]+ ([^ ]+) ([0-9]{1,9}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) [^ ]+ "
-           r"([0-9]{1,9})(?: .*)?$")
+def _digits(c: Column, max_len: int) -> Column:
+    """1..max_len characters, all ASCII digits (a translate, not a regex)."""
+    return ((F.length(c) >= 1) & (F.length(c) <= max_len)
+            & (F.translate(c, "0123456789", "") == ""))
 
 
 def parse_review_timestamp(c: Column | str) -> Column:
     """Parse review date text to ``timestamp_ntz``; malformed text gives null.
 
-    One pattern match on the squeezed text checks the layout and captures the
-    parts; the squeezed text is computed once per row.
+    After the squeeze, one split on the space gives the tokens (at most seven:
+    the six that count and the ignored rest); the parts are checked with
+    plain string functions, so the only regular expression per value is the
+    whitespace squeeze.
     """
-    text = squeeze_whitespace(as_column(c))
-
-    def part(i: int) -> Column:
-        # try_cast: a row that does not match extracts '' and must give null, not fail.
-        return F.regexp_extract(text, _LAYOUT, i).try_cast("int")
-
-    year, day = part(6), part(2)
-    hour, minute, second = part(3), part(4), part(5)
-    month = _month_number(F.regexp_extract(text, _LAYOUT, 1))
+    tokens = F.split(squeeze_whitespace(as_column(c)), " ", 7)
+    day_text, year_text = F.get(tokens, 2), F.get(tokens, 5)
+    clock = F.split(F.get(tokens, 3), ":")
+    hour_text, minute_text, second_text = F.get(clock, 0), F.get(clock, 1), F.get(clock, 2)
+    well_formed = ((F.size(tokens) >= 6) & _digits(day_text, 9) & _digits(year_text, 9)
+                   & (F.size(clock) == 3) & _digits(hour_text, 2) & _digits(minute_text, 2)
+                   & _digits(second_text, 2))
+    year, day = year_text.try_cast("int"), day_text.try_cast("int")
+    hour, minute = hour_text.try_cast("int"), minute_text.try_cast("int")
+    second = second_text.try_cast("int")
     # make_timestamp rolls second 60 into the next minute; a written :60 is invalid.
     return F.when(
-        text.rlike(_LAYOUT) & (second < 60) & (year >= 1) & (year <= 9999),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+        well_formed & (second < 60) & (year >= 1) & (year <= 9999),
+        F.try_make_timestamp_ntz(year, _month_number(F.get(tokens, 1)), day, hour, minute,
+                                 second))
 
 
 def review_date_is_valid(c: Column | str) -> Column:

@@ -166,9 +166,19 @@ def transform_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_date_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write and return the latest review rows with unparsable date text."""
-    out = f"{run_dir(spark, 'review_date_quarantine')}/review_date_quarantine"
-    review_date_failures(read_versions(spark, source_dir, "reviews")).write.parquet(out)
+    """Write and return the latest review rows with unparsable date text.
+
+    The parsed latest versions are written first and the quarantine filter
+    reads those columns: filtering on the parse directly would let the
+    optimizer copy the whole parse into the filter, where it is evaluated
+    without common-subexpression reuse.
+    """
+    root = run_dir(spark, "review_date_quarantine")
+    parsed_path = f"{root}/parsed_reviews"
+    with_parsed_dates(latest_by_key(read_versions(spark, source_dir, "reviews"),
+                                    REVIEW_SPEC.key)).write.parquet(parsed_path)
+    out = f"{root}/review_date_quarantine"
+    failures_from_parsed(spark.read.parquet(parsed_path)).write.parquet(out)
     return spark.read.parquet(out)
 
 
