@@ -31,6 +31,10 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwise",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Commit task output straight into the target folder (one rename fewer
+        # per file).  Safe here: readers only trust folders whose _SUCCESS
+        # marker the job commit writes last.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
