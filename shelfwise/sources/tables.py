@@ -108,6 +108,8 @@ class Warehouse:
         """Add rows to the current version, creating the table if absent.
 
         Appending adds files next to the current ones and removes nothing.
+        Unlike ``replace`` it is not all-or-nothing: a failed append can leave
+        part of its rows behind, so use ``replace`` where that matters.
         """
         if not self.exists(name):
             return self.replace(name, df)
