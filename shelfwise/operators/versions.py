@@ -88,12 +88,23 @@ def validity_intervals(df: DataFrame, key: str, version: str = VERSION_COLUMN) -
 
     ``valid_to`` is the least version of the same key greater than the row's
     own; rows tied on a version share it.  The next version is found from the
-    distinct ``(key, version)`` pairs only, so the window sorts one row per
-    version, then joins back.
+    distinct ``(key, version)`` pairs in two levels so that no task has to
+    sort all versions of one key: within each (key, day) the next version
+    comes from a window over that day only; the last version of a day takes
+    the first version of the key's next day with versions, found by a window
+    over one row per (key, day).
     """
-    versions = df.select(key, version).distinct()
-    w = Window.partitionBy(key).orderBy(version)
-    nxt = versions.withColumn("valid_to", F.lead(version).over(w))
+    day = F.date_trunc("day", F.col(version))
+    versions = df.select(key, version).distinct().withColumn("_day", day)
+    within = versions.withColumn(
+        "_next_in_day", F.lead(version).over(Window.partitionBy(key, "_day").orderBy(version)))
+    days = (versions.groupBy(key, "_day").agg(F.min(version).alias("_first"))
+            .withColumn("_next_day_first",
+                        F.lead("_first").over(Window.partitionBy(key).orderBy("_day")))
+            .drop("_first"))
+    nxt = (within.join(days, on=[key, "_day"], how="inner")
+           .select(key, version,
+                   F.coalesce("_next_in_day", "_next_day_first").alias("valid_to")))
     return (df.join(nxt, on=[key, version], how="inner")
             .withColumn("valid_from", F.col(version))
             .withColumn("is_current", F.col("valid_to").isNull()))
@@ -106,15 +117,27 @@ def late_arrivals(rows: DataFrame, files: DataFrame, key: str,
     ``files`` holds ``file_id`` and ``modified_at``; files are ordered by
     ``(modified_at, file_id)``.  ``newer_seen`` is the greatest version of the
     key among rows of earlier files.  Each file is first reduced to one row per
-    key with its maximum version, so the running maximum is computed over
-    ``(key, file)`` pairs rather than all rows.
+    key with its maximum version.  The running maximum then works in two
+    levels so no task sorts every file of one key: a window over the key's
+    files of the same landing day, and a window over one row per (key, day)
+    carrying the maximum of all earlier days.
     """
     present = rows.where(F.col(key).isNotNull() & F.col(version).isNotNull())
     ordered = present.join(files.select("file_id", "modified_at"), "file_id", "inner")
-    per_file = ordered.groupBy(key, "modified_at", "file_id").agg(F.max(version).alias("file_max"))
-    w = (Window.partitionBy(key).orderBy("modified_at", "file_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seen = per_file.withColumn("newer_seen", F.max("file_max").over(w)).drop("file_max")
+    per_file = (ordered.groupBy(key, "modified_at", "file_id")
+                .agg(F.max(version).alias("_file_max"))
+                .withColumn("_day", F.date_trunc("day", "modified_at")))
+    earlier_same_day = (Window.partitionBy(key, "_day").orderBy("modified_at", "file_id")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    within = per_file.withColumn("_seen_today", F.max("_file_max").over(earlier_same_day))
+    earlier_days = (Window.partitionBy(key).orderBy("_day")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    days = (per_file.groupBy(key, "_day").agg(F.max("_file_max").alias("_day_max"))
+            .withColumn("_seen_before", F.max("_day_max").over(earlier_days))
+            .drop("_day_max"))
+    seen = (within.join(days, on=[key, "_day"], how="inner")
+            .select(key, "modified_at", "file_id",
+                    F.greatest("_seen_today", "_seen_before").alias("newer_seen")))
     return (ordered.join(seen, on=[key, "modified_at", "file_id"], how="inner")
             .where(F.col("newer_seen") > F.col(version))
             .select(key, "file_id", version, "newer_seen"))

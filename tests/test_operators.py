@@ -152,3 +152,30 @@ def test_validity_intervals_share_next_version(spark):
     got = {r.v: (r.valid_to, r.is_current) for r in validity_intervals(df, "k").collect()}
     assert got == {"a": (ts(3), False), "b": (ts(3), False), "c": (None, True),
                    "d": (None, True)}
+
+
+def test_late_arrivals_and_intervals_random_against_brute_force(spark):
+    import random
+    rng = random.Random(5)
+    files = [(f, T0 + dt.timedelta(hours=rng.randrange(0, 96))) for f in range(1, 13)]
+    order = {f: (m, f) for f, m in files}
+    rows = [(rng.choice([1, 2, 3, None]), rng.randrange(1, 13),
+             rng.choice([None] + [ts(h) for h in range(0, 120, 7)])) for _ in range(150)]
+    fdf = spark.createDataFrame(files, "file_id long, modified_at timestamp_ntz")
+    rdf = spark.createDataFrame(rows, "k long, file_id long, record_create_timestamp timestamp_ntz")
+    expected = []
+    for k, f, t in rows:
+        if k is None or t is None:
+            continue
+        seen = [t2 for k2, f2, t2 in rows
+                if k2 == k and t2 is not None and order[f2] < order[f]]
+        if seen and max(seen) > t:
+            expected.append((k, f, t, max(seen)))
+    assert canonical(late_arrivals(rdf, fdf, "k").collect()) == canonical(expected)
+    present = [(k, f, t) for k, f, t in rows if k is not None and t is not None]
+    got = validity_intervals(rdf.where("k is not null and record_create_timestamp is not null"),
+                             "k").select("k", "file_id", "record_create_timestamp",
+                                         "valid_to").collect()
+    want = [(k, f, t, min([t2 for k2, _, t2 in present if k2 == k and t2 > t], default=None))
+            for k, f, t in present]
+    assert canonical(got) == canonical(want)
