@@ -20,7 +20,7 @@ WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
                     "\u2028\u2029\u202f\u205f\u3000"
                     "\x1c\x1d\x1e\x1f")
 
-# RE2 (DuckDB) character class for one whitespace run, used by reference SQL.
+# RE2 (DuckDB) character class for one whitespace run, used by the expected-result SQL.
 WHITESPACE_RUN_RE2 = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+")
 

@@ -187,7 +187,7 @@ def warehouse_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFram
     return report
 
 
-# -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---
+# -- expected results as SQL (DuckDB dialect) over the landed tables, for the tests --
 
 ORPHAN_REVIEWS_SQL = (
     "SELECT * FROM (SELECT review_id, book_id, author_id, user_id, "

@@ -328,7 +328,7 @@ def run_sql_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(name).alias("statement"), "row_count") for name, df in results.items()])
 
 
-# -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---
+# -- expected results as SQL (DuckDB dialect) over the landed tables, for the tests --
 
 LANDING_MANIFEST_SQL = (
     "SELECT file_id, path, file_name, CASE file_name " + " ".join(

@@ -313,7 +313,7 @@ def monthly_top_authors_backfill_job(spark: SparkSession, source_dir: str) -> Da
     return marts.read("monthly_top_authors").select("month", "author_id", "review_count", "name")
 
 
-# -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---
+# -- expected results as SQL (DuckDB dialect) over the landed tables, for the tests --
 
 def _sql_window(alias: str = "r") -> str:
     return (f"{alias}.record_create_timestamp > TIMESTAMP '{WINDOW_START}' AND "

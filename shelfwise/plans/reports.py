@@ -227,7 +227,7 @@ def weekly_top_books_backfill_job(spark: SparkSession, source_dir: str) -> DataF
                             processed(spark, source_dir, "books"))
 
 
-# -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---
+# -- expected results as SQL (DuckDB dialect) over the landed tables, for the tests --
 R = PROCESSED_REVIEWS_SQL
 
 DAILY_REVIEW_VOLUME_SQL = (

@@ -204,7 +204,7 @@ def parse_review_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
                     parse_review_timestamp("review_updated_date").alias("updated_at")))
 
 
-# -- reference SQL (DuckDB dialect) over the landed tables, used by the tests ---
+# -- expected results as SQL (DuckDB dialect) over the landed tables, for the tests --
 # The same rules written as plain SQL: latest versions by max-and-join, the
 # whitespace squeeze as an explicit RE2 class and the date parse by tokens.
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against the library's own plans."""
+"""Jobs without expected-result SQL, checked against the library's own plans."""
 
 import pytest
 from pyspark.sql import functions as F
