@@ -108,11 +108,18 @@ class ReviewDateError(ValueError):
 
 
 def transform_reviews_strict(raw: DataFrame) -> DataFrame:
-    """``transform_reviews`` that fails when any latest review date is malformed."""
-    bad = review_date_failures(raw).limit(1).collect()
-    if bad:
-        raise ReviewDateError(f"unparsable review date in review {bad[0]['review_id']}")
-    return transform_reviews(raw)
+    """``transform_reviews`` that fails when any latest review date is malformed.
+
+    The check is one aggregate (the smallest failing review id), so the parse
+    runs inside a projection with shared subexpressions rather than a filter.
+    """
+    parsed = with_parsed_dates(latest_by_key(raw, REVIEW_SPEC.key))
+    bad = ((F.col("review_added_date").isNotNull() & F.col("_added_at").isNull())
+           | (F.col("review_updated_date").isNotNull() & F.col("_updated_at").isNull()))
+    first_bad = parsed.agg(F.min(F.when(bad, F.col("review_id")))).first()[0]
+    if first_bad is not None:
+        raise ReviewDateError(f"unparsable review date in review {first_bad}")
+    return processed_from_parsed(parsed)
 
 
 # -- jobs ---------------------------------------------------------------------
