@@ -21,7 +21,7 @@ from shelfwise.plans.transforms import (PROCESSED_AUTHORS_SQL, PROCESSED_BOOKS_S
 from shelfwise.schemas import RAW_REVIEWS, REVIEWS, SPECS
 from shelfwise.session import run_dir, source_table
 from shelfwise.sources.csv import (NULL_MARKER, csv_append, csv_load_typed, csv_scan_inferred,
-                                   csv_sink)
+                                   csv_sink, writer_options)
 from shelfwise.sources.landing import landing_ingest, landing_manifest
 from shelfwise.sources.tables import Warehouse, write_bucketed, write_spread
 
@@ -268,16 +268,27 @@ def wide_feed_to_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/summary")
 
 
-def append_review_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the landed raw reviews to the entity's growing CSV and read it back.
+def append_batches(rows: DataFrame, path: str, batch_column: str) -> None:
+    """Append each batch of ``rows`` to the CSV data set at ``path``.
 
-    All landed batches go out in one append: each written part file carries
-    its header, earlier files are never touched, and no rows means no file.
+    Every batch lands in its own ``<batch_column>=<value>`` folder, so the
+    batch column itself is not written and each written file carries its own
+    header.  An empty batch writes nothing and earlier files are never
+    touched.  All batches go out in one job: a large batch is written by many
+    tasks, not one.
     """
+    (rows.write.mode("append").options(**writer_options(NULL_MARKER))
+     .partitionBy(batch_column).csv(path))
+
+
+def append_review_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append every landed batch (landing file) of raw reviews to the entity's
+    growing CSV data set and read the data set back."""
     path = f"{run_dir(spark, 'append_review_batches')}/reviews.csv"
-    raw = source_table(spark, source_dir, "review_versions").select(*RAW_REVIEWS.fieldNames())
-    csv_append(raw, path)
-    return csv_load_typed(spark, path, RAW_REVIEWS)
+    raw = source_table(spark, source_dir, "review_versions").select(
+        *RAW_REVIEWS.fieldNames(), "file_id")
+    append_batches(raw, path, "file_id")
+    return csv_load_typed(spark, path, RAW_REVIEWS).select(*RAW_REVIEWS.fieldNames())
 
 
 # -- caller-supplied SQL ---------------------------------------------------------

@@ -85,3 +85,23 @@ def test_list_landing_zone_reads_metadata(spark, tmp_path):
     kept = landing_manifest(files).select("file_name", "entity").collect()
     assert [tuple(r) for r in kept] == [("author.csv", "authors")]
     assert files.where(F.col("size_bytes") == 2).count() == 3
+
+
+def test_append_batches_one_folder_per_batch(spark, tmp_path):
+    from shelfwise.plans.load import append_batches
+    df = _users(spark).withColumn("batch", F.col("user_id") % 3)
+    path = str(tmp_path / "batches")
+    append_batches(df.where("batch < 2"), path, "batch")
+    first = sorted(glob.glob(os.path.join(path, "batch=*", "*.csv")))
+    before = {f: open(f, encoding="utf-8").read() for f in first}
+    append_batches(df.where("batch = 2"), path, "batch")
+    append_batches(df.limit(0), path, "batch")
+    assert sorted(d for d in os.listdir(path) if d.startswith("batch=")) == [
+        "batch=0", "batch=1", "batch=2"]
+    for f, text in before.items():
+        assert open(f, encoding="utf-8").read() == text
+    for f in glob.glob(os.path.join(path, "batch=*", "*.csv")):
+        text = open(f, encoding="utf-8").read()
+        assert text.count("user_id,user_name") == 1 and "batch" not in text.split("\n")[0]
+    back = csv_load_typed(spark, path, USERS).select(*USERS.fieldNames())
+    assert canonical(back.collect()) == canonical(df.drop("batch").collect())
