@@ -124,8 +124,10 @@ class Warehouse:
         The merge reads the current version and writes a new one; the old
         version stays current until the new write has committed.
         """
-        target = self.read_or_empty(name, schema, before=version)
-        return self.replace(name, upsert(target, staged, key), version)
+        if self._current(name, before=version) is None:
+            # Nothing stored yet: the merge is the staged batch itself.
+            return self.replace(name, staged.select(*schema.fieldNames()), version)
+        return self.replace(name, upsert(self.read(name, before=version), staged, key), version)
 
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:

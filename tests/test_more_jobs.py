@@ -47,3 +47,19 @@ def test_marts_gate_reports_in_order_and_fails_on_empty(spark, small, monkeypatc
                             marts.BOOK_MART_COLUMNS))
     with pytest.raises(EmptyTableError, match="popular_books_review_count"):
         marts.marts_quality_gate_job(spark, small)
+
+
+def test_best_keys_are_on_both_lists(spark, small):
+    reviews = processed(spark, small, "reviews")
+    for dim, key, by_rating, by_count, best in (
+            (processed(spark, small, "authors"), "author_id",
+             marts.popular_authors_average_rating, marts.popular_authors_review_count,
+             marts.best_authors),
+            (processed(spark, small, "books"), "book_id",
+             marts.popular_books_average_rating, marts.popular_books_review_count,
+             marts.best_books)):
+        rating, count = by_rating(reviews, dim), by_count(reviews, dim)
+        keys = {r[0] for r in best(rating, count).select(key).collect()}
+        assert keys
+        assert keys == ({r[0] for r in rating.select(key).collect()}
+                        & {r[0] for r in count.select(key).collect()})
