@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of landed tables.
 
-    python -m shelfwise <job> <source_dir> [--show N] [--output PATH]
+    python -m shelfwise <job> <source_dir> [--show N] [--output PATH] [--explain]
 
 ``<job>`` is a job name such as ``transform_reviews`` or ``refresh_marts``
 (any ``<name>_job`` function of the plan and streaming modules).  The result
@@ -33,10 +33,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the result")
     args = parser.parse_args(argv)
     from shelfwise.session import build_session
     spark = build_session(args.master)
     result = find_job(args.job)(spark, args.source_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -179,3 +179,24 @@ def test_late_arrivals_and_intervals_random_against_brute_force(spark):
     want = [(k, f, t, min([t2 for k2, _, t2 in present if k2 == k and t2 > t], default=None))
             for k, f, t in present]
     assert canonical(got) == canonical(want)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_upsert_properties_random(spark, seed):
+    import random
+    rng = random.Random(seed)
+    schema = "k long, record_create_timestamp timestamp_ntz, v string"
+
+    def rows(n, keys):
+        return [(rng.choice(keys), ts(rng.randrange(5)), f"v{rng.randrange(9)}")
+                for _ in range(n)]
+
+    # Processed batches never carry a null key; stored rows may.
+    target_rows, staged_rows = rows(12, [1, 2, 3, 4, None]), rows(6, [1, 2, 3, 4])
+    target = spark.createDataFrame(target_rows, schema)
+    staged = spark.createDataFrame(staged_rows, schema)
+    merged = upsert(target, staged, "k")
+    staged_keys = {k for k, _, _ in staged_rows if k is not None}
+    expected = staged_rows + [r for r in target_rows if r[0] not in staged_keys]
+    assert canonical(merged.collect()) == canonical(expected)
+    assert canonical(upsert(merged, staged, "k").collect()) == canonical(expected)
