@@ -53,13 +53,17 @@ def load_warehouse(files: DataFrame, versions: dict[str, DataFrame], root: str,
                 landing_ingest(manifest, versions, f"{root}/working").collect()}
     working = Warehouse(spark, f"{root}/working")
     processed_zone = Warehouse(spark, f"{root}/processed")
+    staging_zone = Warehouse(spark, f"{root}/staging")
     for entity in ENTITY_ORDER:
         if entity not in ingested:
             continue
         spec = SPECS[entity]
         processed_zone.replace(entity, process_entity(spec, working.read(entity)))
-        # Typed staging: the processed files read back under the declared schema.
-        staging = spark.read.schema(spec.schema).parquet(processed_zone.path(entity))
+        # Typed staging table: the processed files loaded under the declared
+        # schema (a type mismatch fails the load here, before the warehouse).
+        staging_zone.replace(entity, spark.read.schema(spec.schema).parquet(
+            processed_zone.path(entity)))
+        staging = staging_zone.read(entity)
         if mode == "replace":
             warehouse.replace(entity, staging)
         else:
