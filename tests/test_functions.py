@@ -15,6 +15,7 @@ def _one(spark, expr, values, schema="s string"):
 
 
 def test_squeeze_whitespace_cases(spark):
+    # Made-up names with deliberately messy spacing.
     values = [" Ada  \t Byron\n", "   ", None, "　kana\u001fname\r\n", "a​b"]
     assert _one(spark, squeeze_whitespace, values) == [
         "Ada Byron", "", None, "kana name", "a​b"]
@@ -55,6 +56,7 @@ def test_parse_review_timestamp_lenient_layout(spark):
 
 
 def test_parse_review_timestamp_malformed_gives_null(spark):
+    # Deliberately malformed date texts, made up for the test.
     values = ["Sun Feb 30 10:00:00 +0000 2020", "bad", None, "", "Jul 18 2022",
               "Mon Jan 1 24:00:00 +0000 2020", "Mon Jan 1 10:60:00 +0000 2020",
               "Mon Jan 1 10:00:60 +0000 2020", "Mon Jam 1 10:00:00 +0000 2020",
