@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 NULL_MARKER = "\u0000"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Reading also accepts a missing fraction (``2024-01-01 00:00:00``).
+TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def writer_options(null_value: str | None) -> dict[str, str]:
@@ -45,8 +47,8 @@ def reader_options(null_value: str | None) -> dict[str, str]:
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": TIMESTAMP_FORMAT,
-        "timestampFormat": TIMESTAMP_FORMAT,
+        "timestampNTZFormat": TIMESTAMP_READ_FORMAT,
+        "timestampFormat": TIMESTAMP_READ_FORMAT,
     }
     if null_value is not None:
         options["nullValue"] = null_value

@@ -71,3 +71,29 @@ def landing_ingest(manifest: DataFrame, versions: dict[str, DataFrame],
     if not parts:
         return spark.createDataFrame([], "entity string, files bigint, rows bigint")
     return reduce(DataFrame.unionByName, parts)
+
+
+def read_landed_csv(spark: SparkSession, landing_path: str,
+                    allowed: dict[str, str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The landing zone as the load jobs take it: a file listing and, per
+    entity, the version rows of its allow-listed CSV files.
+
+    Files are found recursively by exact name.  Each file's id is a 64-bit
+    hash of its path, carried by the listing and by every row read from the
+    file (through the file source's ``_metadata.file_path``), so rows can be
+    matched to the manifest without reading any file twice.  Fields follow
+    the landing convention: an empty field is null.  Quoted fields may span
+    lines, so each file is read by one task.
+    """
+    from shelfwise.sources.csv import reader_options
+    allowed = ALLOWED_FILE_NAMES if allowed is None else allowed
+    files = list_landing_zone(spark, landing_path).withColumn("file_id", F.xxhash64("path"))
+    versions = {}
+    for file_name, entity in allowed.items():
+        spec = SPECS[entity]
+        versions[entity] = (
+            spark.read.schema(spec.landed_schema).options(**reader_options(None))
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", file_name)
+            .csv(landing_path)
+            .withColumn("file_id", F.xxhash64(F.col("_metadata.file_path"))))
+    return files.select("file_id", "path", "size_bytes", "modified_at"), versions

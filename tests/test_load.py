@@ -58,3 +58,45 @@ def test_missing_entity_and_stray_files_leave_tables_untouched(spark, small, tmp
     from shelfwise.plans.load import batch_versions
     reviews = process_entity(SPECS["reviews"], batch_versions(spark, small, "reviews", False))
     assert _table(warehouse, "reviews") == canonical(reviews.collect())
+
+
+def test_load_from_landed_csv_files(spark, small, tmp_path):
+    """Landed CSV files (written here from the small tables, one per landing
+    file) load to the same warehouse as the landed tables."""
+    import csv
+    import os
+
+    from shelfwise.plans.transforms import processed
+    from shelfwise.sources.landing import read_landed_csv
+    landing = tmp_path / "landing"
+    files = spark.read.parquet(f"{small}/landing_files.parquet").collect()
+    for entity, spec in SPECS.items():
+        rows = spark.read.parquet(f"{small}/{spec.versions_table}.parquet").collect()
+        for f in files:
+            name = f.path.rsplit("/", 1)[-1]
+            mine = [r for r in rows if r.file_id == f.file_id]
+            if name != spec.file_name or not mine:
+                continue
+            target = landing / f.path
+            os.makedirs(target.parent, exist_ok=True)
+            with open(target, "w", newline="", encoding="utf-8") as fh:
+                out = csv.writer(fh)
+                cols = spec.landed_schema.fieldNames()
+                out.writerow(cols)
+                for r in mine:
+                    out.writerow(["" if r[c] is None else
+                                  r[c].isoformat(sep=" ") if hasattr(r[c], "isoformat") else r[c]
+                                  for c in cols])
+    (landing / "landing" / "notes.csv").write_text("x\n")  # a stray file, ignored
+    listed, versions = read_landed_csv(spark, str(landing))
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    out = {r.entity: r for r in
+           load_warehouse(listed, versions, str(tmp_path / "zones"), warehouse).collect()}
+    for entity in SPECS:
+        expected = processed(spark, small, entity)
+        assert out[entity].warehouse_rows == expected.count()
+        # Empty text reads back as null on this path, so compare the keys and versions.
+        key = SPECS[entity].key
+        got = warehouse.read(entity).select(key, "record_create_timestamp")
+        assert canonical(got.collect()) == canonical(
+            expected.select(key, "record_create_timestamp").collect())

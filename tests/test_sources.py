@@ -105,3 +105,13 @@ def test_append_batches_one_folder_per_batch(spark, tmp_path):
         assert text.count("user_id,user_name") == 1 and "batch" not in text.split("\n")[0]
     back = csv_load_typed(spark, path, USERS).select(*USERS.fieldNames())
     assert canonical(back.collect()) == canonical(df.drop("batch").collect())
+
+
+def test_typed_load_accepts_whole_second_timestamps(spark, tmp_path):
+    path = tmp_path / "whole.csv"
+    # Made-up row: a timestamp written without a fraction of a second.
+    path.write_text("user_id,user_name,user_display_name,location,profile_link,uri,"
+                    "user_image_url,small_image_url,has_image,record_create_timestamp\n"
+                    "1,a,b,c,d,e,f,g,true,2024-01-01 10:00:00\n", encoding="utf-8")
+    row = csv_load_typed(spark, str(path), USERS).first()
+    assert row.record_create_timestamp == dt.datetime(2024, 1, 1, 10)
