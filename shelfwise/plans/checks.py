@@ -105,16 +105,19 @@ def _versions(spark, source_dir):
 
 
 def orphan_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed reviews naming a book, author or user with no processed row."""
     return orphan_reviews(*(processed(spark, source_dir, e)
                             for e in ("reviews", "books", "authors", "users")))
 
 
 def books_missing_author_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed books whose author id is missing or unknown."""
     return books_missing_author(processed(spark, source_dir, "books"),
                                 processed(spark, source_dir, "authors"))
 
 
 def review_author_mismatch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed reviews whose author differs from the reviewed book's author."""
     return review_author_mismatch(processed(spark, source_dir, "reviews"),
                                   processed(spark, source_dir, "books"))
 
@@ -130,10 +133,12 @@ def null_key_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exact_duplicate_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of each landed version table."""
     return exact_duplicate_rows(_versions(spark, source_dir))
 
 
 def latest_version_ties_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys keeping several rows at their latest version, copies told from conflicts."""
     parts = [V.latest_version_ties(df, VERSION_TABLES[name].key)
              .select(F.lit(name).alias("table_name"), "*")
              for name, df in _versions(spark, source_dir).items()]
@@ -141,11 +146,13 @@ def latest_version_ties_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arriving_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed review rows older than a version that landed before them."""
     return V.late_arrivals(read_versions(spark, source_dir, "reviews"),
                            source_table(spark, source_dir, "landing_files"), "review_id")
 
 
 def landing_file_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version rows and version span delivered by each landed file."""
     return landing_file_row_counts(source_table(spark, source_dir, "landing_files"),
                                    list(_versions(spark, source_dir).values()))
 
@@ -155,10 +162,12 @@ RAW_TABLES = ["review_versions", "book_versions", "author_versions", "user_versi
 
 
 def raw_table_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of every landed table, for monitoring loads."""
     return row_counts({t: source_table(spark, source_dir, t) for t in RAW_TABLES})
 
 
 def version_depth_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many keys have each number of versions, per landed table."""
     parts = [V.version_depth_histogram(df, VERSION_TABLES[name].key)
              .select(F.lit(name).alias("table_name"), "versions", "keys")
              for name, df in _versions(spark, source_dir).items()]
@@ -166,6 +175,7 @@ def version_depth_histogram_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def max_version_per_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version, version count and rows at the latest, per review key."""
     return V.max_version_by_key(read_versions(spark, source_dir, "reviews"), "review_id")
 
 

@@ -99,16 +99,19 @@ def batch_versions(spark: SparkSession, source_dir: str, entity: str, before: bo
 # -- jobs ----------------------------------------------------------------------
 
 def landing_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files whose name is exactly on the allow-list, with their entity."""
     return landing_manifest(source_table(spark, source_dir, "landing_files"))
 
 
 def landing_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy allow-listed landed rows to a working zone; files and rows per entity."""
     root = run_dir(spark, "landing_ingest")
     manifest = landing_manifest(source_table(spark, source_dir, "landing_files"))
     return landing_ingest(manifest, landed_versions(spark, source_dir), f"{root}/working")
 
 
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily load into an empty warehouse; landed and warehouse counts per entity."""
     root = run_dir(spark, "load_warehouse")
     out = load_warehouse(source_table(spark, source_dir, "landing_files"),
                          landed_versions(spark, source_dir), f"{root}/run1",
@@ -140,22 +143,27 @@ def _upsert_job(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
 
 
 def upsert_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews stored before the batch cut merged with the later batch by key."""
     return _upsert_job(spark, source_dir, "reviews")
 
 
 def upsert_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books stored before the batch cut merged with the later batch by key."""
     return _upsert_job(spark, source_dir, "books")
 
 
 def upsert_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authors stored before the batch cut merged with the later batch by key."""
     return _upsert_job(spark, source_dir, "authors")
 
 
 def upsert_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users stored before the batch cut merged with the later batch by key."""
     return _upsert_job(spark, source_dir, "users")
 
 
 def reviews_not_restaged_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored reviews whose key the later batch does not touch."""
     spec = SPECS["reviews"]
     target = process_entity(spec, batch_versions(spark, source_dir, "reviews", True))
     staged = process_entity(spec, batch_versions(spark, source_dir, "reviews", False))
@@ -183,10 +191,12 @@ def stage_typed_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def processed_csv_export_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed books exported as headed CSV and read back typed."""
     return _csv_round_trip(spark, source_dir, "books", "processed_csv_export_books")
 
 
 def csv_roundtrip_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed users written to CSV and read back typed, unchanged."""
     return _csv_round_trip(spark, source_dir, "users", "csv_roundtrip_users")
 
 
@@ -219,6 +229,7 @@ def bucketed_author_reviews(authors: DataFrame, reviews: DataFrame, root: str,
 
 
 def bucketed_author_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authors and reviews written bucketed on author_id and joined back."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     versions = landed_versions(spark, source_dir)
     return bucketed_author_reviews(
@@ -230,18 +241,22 @@ def bucketed_author_reviews_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def split_wide_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide feed projected into review rows."""
     return split_entities(source_table(spark, source_dir, "wide_records"))["reviews"]
 
 
 def split_wide_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide feed projected into user rows."""
     return split_entities(source_table(spark, source_dir, "wide_records"))["users"]
 
 
 def split_wide_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide feed projected into book rows (author id as the book's authors)."""
     return split_entities(source_table(spark, source_dir, "wide_records"))["books"]
 
 
 def split_wide_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide feed projected into author rows."""
     return split_entities(source_table(spark, source_dir, "wide_records"))["authors"]
 
 
@@ -266,6 +281,7 @@ def wide_feed_to_landing(wide: DataFrame, landing_dir: str) -> DataFrame:
 
 
 def wide_feed_to_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the wide feed into the landing CSV sets; rows and keys per entity."""
     root = run_dir(spark, "wide_feed_to_landing")
     out = wide_feed_to_landing(source_table(spark, source_dir, "wide_records"), f"{root}/landing")
     out.write.parquet(f"{root}/summary")

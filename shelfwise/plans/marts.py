@@ -186,6 +186,7 @@ def _mart_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFra
 
 
 def popular_authors_review_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the top-10 authors by review count in the window."""
     return _mart_job(spark, source_dir, "popular_authors_review_count",
                      lambda: popular_authors_review_count(
                          processed(spark, source_dir, "reviews"),
@@ -193,6 +194,7 @@ def popular_authors_review_count_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def popular_authors_average_rating_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the top-10 authors by mean rating in the window."""
     return _mart_job(spark, source_dir, "popular_authors_average_rating",
                      lambda: popular_authors_average_rating(
                          processed(spark, source_dir, "reviews"),
@@ -200,6 +202,7 @@ def popular_authors_average_rating_job(spark: SparkSession, source_dir: str) ->
 
 
 def popular_books_review_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the top-10 books by review count in the window."""
     return _mart_job(spark, source_dir, "popular_books_review_count",
                      lambda: popular_books_review_count(
                          processed(spark, source_dir, "reviews"),
@@ -207,6 +210,7 @@ def popular_books_review_count_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def popular_books_average_rating_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the top-10 books by mean rating in the window."""
     return _mart_job(spark, source_dir, "popular_books_average_rating",
                      lambda: popular_books_average_rating(
                          processed(spark, source_dir, "reviews"),
@@ -220,24 +224,28 @@ def _both_lists(spark, source_dir, dim_entity, by_rating, by_count):
 
 
 def best_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the authors on both of this run's author lists."""
     rating, count = _both_lists(spark, source_dir, "authors", popular_authors_average_rating,
                                 popular_authors_review_count)
     return _mart_job(spark, source_dir, "best_authors", lambda: best_authors(rating, count))
 
 
 def best_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the books on both lists, mean rating as a whole number."""
     rating, count = _both_lists(spark, source_dir, "books", popular_books_average_rating,
                                 popular_books_review_count)
     return _mart_job(spark, source_dir, "best_books", lambda: best_books(rating, count))
 
 
 def best_books_exact_mean_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books on both of this run's book lists, with the exact mean rating."""
     rating, count = _both_lists(spark, source_dir, "books", popular_books_average_rating,
                                 popular_books_review_count)
     return best_books(rating, count, exact_mean=True)
 
 
 def recommend_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books whose stored rating and whose author's stored rating exceed 3.5."""
     return recommend_books(processed(spark, source_dir, "books"),
                            processed(spark, source_dir, "authors"))
 
@@ -252,6 +260,7 @@ def join_books_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def join_books_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed books paired with their author's processed rows."""
     return join_books_authors(processed(spark, source_dir, "books"),
                               processed(spark, source_dir, "authors"))
 

@@ -166,63 +166,77 @@ def weekly_top_books(reviews: DataFrame, books: DataFrame, k: int = TOP_K) -> Da
 # -- jobs ----------------------------------------------------------------------
 
 def daily_review_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per creation day: processed review rows, distinct reviews and mean rating."""
     return daily_review_volume(processed(spark, source_dir, "reviews"))
 
 
 def top_reviewers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten users with the most processed reviews in the window, with names."""
     return top_reviewers(processed(spark, source_dir, "reviews"),
                          processed(spark, source_dir, "users"))
 
 
 def user_review_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity profile of every reviewer over all processed reviews."""
     return user_review_summary(processed(spark, source_dir, "reviews"))
 
 
 def book_review_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review statistics of every reviewed book, with its title."""
     return book_review_stats(processed(spark, source_dir, "reviews"),
                              processed(spark, source_dir, "books"))
 
 
 def spoiler_share_by_book_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each book's processed reviews flagged as spoilers."""
     return spoiler_share_by_book(processed(spark, source_dir, "reviews"))
 
 
 def book_rating_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each book's stored rating against its processed reviews' mean."""
     return rating_consistency(processed(spark, source_dir, "reviews"),
                               processed(spark, source_dir, "books"), "book_id")
 
 
 def author_rating_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each author's stored rating against their processed reviews' mean."""
     return rating_consistency(processed(spark, source_dir, "reviews"),
                               processed(spark, source_dir, "authors"), "author_id")
 
 
 def review_count_per_author_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed reviews per author over all time (null author is a group)."""
     return review_count_per_author(processed(spark, source_dir, "reviews"))
 
 
 def mean_rating_per_book_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plain mean processed rating per book (null book is a group)."""
     return mean_rating_per_book(processed(spark, source_dir, "reviews"))
 
 
 def approx_distinct_reviewers_per_book_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct reviewers per book for dashboards."""
     return approx_distinct_reviewers_per_book(processed(spark, source_dir, "reviews"))
 
 
 def approx_rating_quantiles_per_author_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per author."""
     return approx_rating_quantiles_per_author(processed(spark, source_dir, "reviews"))
 
 
 def filter_review_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed reviews created strictly inside the daily run's window."""
     return filter_review_window(processed(spark, source_dir, "reviews"))
 
 
 def author_catalogue_size_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct processed books per author and their mean stored rating."""
     return author_catalogue_size(processed(spark, source_dir, "books"),
                                  processed(spark, source_dir, "authors"))
 
 
 def weekly_top_books_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The book review-count leaderboard of every ISO week."""
     return weekly_top_books(processed(spark, source_dir, "reviews"),
                             processed(spark, source_dir, "books"))
 
