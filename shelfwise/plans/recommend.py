@@ -39,11 +39,43 @@ def training_pairs(reviews: DataFrame) -> DataFrame:
             .groupBy("user_id", "book_id").agg(F.avg("review_rating").alias("rating")))
 
 
+def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
+    """Number the distinct non-null values of ``column`` 0..n-1 as ``index``.
+
+    Numbers are row numbers within each partition of the distinct values plus
+    that partition's offset; only one count per partition reaches the
+    driver, so no task or driver ever holds all values.
+    """
+    distinct = (values.select(column).where(F.col(column).isNotNull()).distinct()
+                .withColumn("_part", F.spark_partition_id()))
+    numbered = distinct.withColumn(
+        "_row", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)
+    counts = sorted((r["_part"], r["count"]) for r in numbered.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, count in counts:
+        offsets.append((part, total))
+        total += count
+    offset_df = values.sparkSession.createDataFrame(offsets, "_part int, _offset long")
+    return (numbered.join(F.broadcast(offset_df), "_part")  # one row per partition
+            .select(column, (F.col("_offset") + F.col("_row")).cast("int").alias(index)))
+
+
 class RatingModel:
-    """Global mean plus ALS factors of the centred ratings."""
+    """Global mean plus ALS factors of the centred ratings.
 
-    def __init__(self, mean: float, als: ALSModel):
+    ALS needs integer ids.  Ids that already fit in 0..2^31-1 are used as
+    they are; otherwise users and books are renumbered densely first
+    (``dense_index``) and mapped back in every result.
+    """
+
+    def __init__(self, mean: float, als: ALSModel, user_index: DataFrame | None = None,
+                 book_index: DataFrame | None = None):
         self.mean, self.als = mean, als
+        self.user_index, self.book_index = user_index, book_index
+
+    @staticmethod
+    def _fits(low, high) -> bool:
+        return low is None or (0 <= low and high <= INT_MAX)
 
     @classmethod
     def fit(cls, pairs: DataFrame, rank: int = 4, reg: float = 0.5, max_iter: int = 10,
@@ -51,23 +83,60 @@ class RatingModel:
         stats = pairs.agg(F.avg("rating"), F.min("user_id"), F.max("user_id"),
                           F.min("book_id"), F.max("book_id")).first()
         mean = stats[0]
-        if any(v is not None and not 0 <= v <= INT_MAX for v in stats[1:]):
-            raise ValueError("ALS needs user and book ids in 0..2^31-1; index the ids first")
-        als = ALS(userCol="user_id", itemCol="book_id", ratingCol="centred", rank=rank,
+        user_index = None if cls._fits(stats[1], stats[2]) else dense_index(
+            pairs, "user_id", "_user")
+        book_index = None if cls._fits(stats[3], stats[4]) else dense_index(
+            pairs, "book_id", "_book")
+        model = cls(mean, None, user_index, book_index)
+        als = ALS(userCol="_user", itemCol="_book", ratingCol="centred", rank=rank,
                   regParam=reg, maxIter=max_iter, seed=seed, coldStartStrategy="nan")
-        return cls(mean, als.fit(pairs.withColumn("centred", F.col("rating") - F.lit(mean))))
+        model.als = als.fit(model._to_ids(pairs).withColumn(
+            "centred", F.col("rating") - F.lit(mean)))
+        return model
+
+    def _to_ids(self, df: DataFrame) -> DataFrame:
+        """Add the ALS ids ``_user`` and ``_book`` (-1 for ids the model never saw)."""
+        for column, index, name in (("user_id", self.user_index, "_user"),
+                                    ("book_id", self.book_index, "_book")):
+            if column not in df.columns:
+                continue
+            if index is None:
+                df = df.withColumn(name, F.col(column).cast("int"))
+            else:
+                df = (df.join(index, column, "left")
+                      .withColumn(name, F.coalesce(F.col(name), F.lit(-1))))
+        return df
+
+    def _from_ids(self, df: DataFrame, name: str, column: str,
+                  index: DataFrame | None) -> DataFrame:
+        if index is None:
+            return df.withColumn(column, F.col(name).cast("long")).drop(name)
+        return df.join(index, name, "inner").drop(name)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``; unseen users or books get the global mean."""
         factor = F.col("prediction")
-        return self.als.transform(pairs).withColumn(
-            "prediction", F.lit(self.mean) + F.when(F.isnan(factor), 0.0).otherwise(factor))
+        return (self.als.transform(self._to_ids(pairs)).drop("_user", "_book")
+                .withColumn("prediction",
+                            F.lit(self.mean) + F.when(F.isnan(factor), 0.0).otherwise(factor)))
+
+    def recommend_for(self, users: DataFrame, k: int) -> DataFrame:
+        """(user_id, book_id, predicted_rating) of each user's ``k`` best books."""
+        recs = (self.als.recommendForUserSubset(self._to_ids(users).select("_user"), k)
+                .select("_user", F.explode("recommendations").alias("r"))
+                .select("_user", F.col("r._book").alias("_book"),
+                        (F.lit(self.mean) + F.col("r.rating")).alias("predicted_rating")))
+        recs = self._from_ids(recs, "_user", "user_id", self.user_index)
+        return self._from_ids(recs, "_book", "book_id", self.book_index)
 
     def save(self, path: str) -> None:
         self.als.write().save(f"{path}/als")
         spark = self.als.userFactors.sparkSession
         spark.createDataFrame([(self.mean,)], "global_mean double").write.parquet(
             f"{path}/global_mean")
+        for name, index in (("user_index", self.user_index), ("book_index", self.book_index)):
+            if index is not None:
+                index.write.parquet(f"{path}/{name}")
 
 
 def holdout_report(pairs: DataFrame, seed: int = 11, **fit_args) -> DataFrame:
@@ -95,11 +164,8 @@ def recommend_unrated(model: RatingModel, pairs: DataFrame, n: int = TOP_N,
     for low, high in zip(bounds, bounds[1:]):
         users = rated.where((F.col("rated") > low) & (F.col("rated") <= high)).select("user_id")
         # Enough candidates to leave n after removing every book the user rated.
-        parts.append(model.als.recommendForUserSubset(users, n + high))
-    candidates = (reduce(DataFrame.unionByName, parts)
-                  .select("user_id", F.explode("recommendations").alias("r"))
-                  .select("user_id", F.col("r.book_id").alias("book_id"),
-                          (F.lit(model.mean) + F.col("r.rating")).alias("predicted_rating")))
+        parts.append(model.recommend_for(users, n + high))
+    candidates = reduce(DataFrame.unionByName, parts)
     unrated = candidates.join(pairs.select("user_id", "book_id"), ["user_id", "book_id"],
                               "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("predicted_rating"), F.asc("book_id"))

@@ -31,3 +31,20 @@ def test_model_beats_book_mean_on_held_out_pairs(spark, medium):
     report = holdout_report(training_pairs(processed(spark, medium, "reviews"))).first()
     assert report.held_out_pairs > 0
     assert report.model_rmse < report.baseline_rmse
+
+
+def test_large_ids_are_renumbered_and_mapped_back(spark, small):
+    # The small tables' pairs with ids shifted past the integer range (made up).
+    pairs = training_pairs(processed(spark, small, "reviews")).select(
+        (F.col("user_id") + 10 ** 12).alias("user_id"),
+        (F.col("book_id") + 10 ** 11).alias("book_id"), "rating").cache()
+    model = RatingModel.fit(pairs)
+    assert model.user_index is not None and model.book_index is not None
+    idx = model.user_index.agg(F.min("_user"), F.max("_user"), F.count(F.lit(1))).first()
+    assert (idx[0], idx[1]) == (0, idx[2] - 1)
+    recs = recommend_unrated(model, pairs)
+    assert recs.join(pairs, ["user_id", "book_id"], "left_semi").count() == 0
+    assert recs.where(F.col("book_id") < 10 ** 11).count() == 0
+    assert recs.select("user_id").distinct().count() == pairs.select("user_id").distinct().count()
+    scored = model.predict(pairs.limit(5)).collect()
+    assert all(r.prediction == r.prediction for r in scored)
