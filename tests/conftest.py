@@ -62,7 +62,7 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
