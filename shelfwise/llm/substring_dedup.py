@@ -9,6 +9,7 @@ searched backwards for every window, and the first occurrence stays.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from shelfwise.session import source_table
 ANCHOR = 6              # words of an anchor
 PLACE_BITS = 20         # a piece of text has fewer words than 2 ** 20
 SHARD_WORDS = 400_000   # words indexed at once, unless one anchor has more
-FREQUENT = 1000         # anchors with more places are dealt to shards window by window
+FREQUENT = 20_000       # anchors with more places are dealt to shards window by window
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -155,6 +156,14 @@ def first_windows(passages: list[bytes], docs: np.ndarray, starts: np.ndarray, w
     return np.stack([passage[first], offset[first]])
 
 
+Passages = dict[tuple[int, bytes], tuple[int, int]]  # (anchor, words) -> (document, first word)
+
+
+def keep_first(firsts: Passages, passage: tuple[int, bytes], place: tuple[int, int]) -> None:
+    """Of equal passages only the first counts: all windows of the others are repeats."""
+    firsts[passage] = min(firsts.get(passage, place), place)
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Per document: ``runs`` of windows that may repeat, and the ``firsts`` among them."""
     def count(batches):
@@ -173,7 +182,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def passages(batches):
         for batch in batches:
-            firsts: dict[tuple[int, bytes], tuple[int, int]] = {}
+            firsts: Passages = {}
             for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"], strict=True):
                 words = [w for piece in word_pieces(text.as_py()) for w in piece]
                 start, size, anchor, n = (runs.values.field(i).to_pylist() for i in range(4))
@@ -182,7 +191,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     for at, many in parts:
                         content = b" ".join(words[at:at + many + window - 1])
                         key = a if copies <= FREQUENT else xxhash.xxh3_64_intdigest(content) - (1 << 63)
-                        firsts[key, content] = min(firsts.get((key, content), (doc_id, at)), (doc_id, at))
+                        keep_first(firsts, (key, content), (doc_id, at))
             yield pa.RecordBatch.from_pydict({
                 "key": pa.array([k for k, _ in firsts], pa.int64()), "passage": pa.array([c for _, c in firsts], pa.binary()),
                 "doc_id": pa.array([d for d, _ in firsts.values()], pa.int64()),
@@ -190,8 +199,20 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def search(batches):
         def shard(table):
-            docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
-            passage, offset = first_windows(table["passage"].to_pylist(), docs, starts, window)
+            firsts: Passages = {}
+            for key, content, *place in zip(*(table[c].to_pylist() for c in ("key", "passage", "doc_id", "start")), strict=True):
+                keep_first(firsts, (key, content), tuple(place))
+            contexts = Counter(key for key, _ in firsts)
+            docs, starts = np.array(list(firsts.values()), dtype=np.int64).T
+            # A passage that is alone with its anchor has nothing to match: all its windows are first.
+            shared = np.array([contexts[key] > 1 for key, _ in firsts])
+            sizes = np.array([content.count(b" ") + 2 - window for _, content in firsts])[~shared]
+            passage = np.repeat(np.flatnonzero(~shared), sizes)
+            offset = np.arange(len(passage)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            if shared.any():
+                contents = [content for (_, content), s in zip(firsts, shared, strict=True) if s]
+                found, place = first_windows(contents, docs[shared], starts[shared], window)
+                passage, offset = np.append(passage, np.flatnonzero(shared)[found]), np.append(offset, place)
             return pa.RecordBatch.from_pydict({"doc_id": docs[passage], "first": (starts[passage] + offset).astype(np.int32)})
 
         held = None
