@@ -83,7 +83,7 @@ def _ranked(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray, togethe
 
 def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> list[bytes]:
     """Packed token ids of each non-empty word."""
-    sizes = np.array([len(w) for w in words])
+    sizes = np.array([len(w) for w in words], dtype=np.int64)
     symbols = vocabulary.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
     word = np.repeat(np.arange(len(words)), sizes)
     last = np.append(word[1:] != word[:-1], True)
@@ -114,7 +114,7 @@ def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> list[bytes]:
         after = np.minimum(changed + 1, len(symbols) - 1)
         ranks[changed], merged[changed] = _ranked(
             vocabulary, symbols[changed], symbols[after], (word[changed] == word[after]) & (after > changed))
-    owner = np.concatenate([w for w, _ in done]) if done else np.empty(0, np.int64)
+    owner = np.concatenate([np.empty(0, np.int64), *(w for w, _ in done)])
     order = np.argsort(owner, kind="stable")
     packed_ids = np.concatenate([s for _, s in done])[order].astype("<u4").tobytes() if done else b""
     ends = np.cumsum(np.bincount(owner, minlength=len(words))) * 4

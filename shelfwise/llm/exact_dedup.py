@@ -29,6 +29,11 @@ def block_code(block: Column, attempt: int) -> Column:
     return F.struct(*(F.xxhash64(F.lit(2 * attempt + i), block).alias(f"h{i}") for i in range(2)))
 
 
+def at_attempt(code, attempt: int):
+    """``code`` with its attempt fixed, as a function of the block alone."""
+    return lambda block: code(block, attempt)
+
+
 def named(contents: DataFrame, *columns: str) -> DataFrame:
     """The distinct rows of ``columns``, sorted within their task and numbered."""
     return stored(contents.groupBy(*columns).agg(F.count("*").alias("copies")).sortWithinPartitions(*columns)
@@ -46,9 +51,7 @@ def block_names(docs: DataFrame, text: Column, block_chars: int, code=block_code
     texts = docs.withColumn("text", text)
     blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring("text", i * block_chars + 1, F.lit(block_chars)))
     for attempt in range(8):
-        def coded(block, attempt=attempt):
-            return code(block, attempt)
-
+        coded = at_attempt(code, attempt)
         names = stored(texts.select(F.explode(blocks).alias("block")).select(coded(F.col("block")).alias("code"), "block")
                        .groupBy("code", "block").agg(F.count("*").alias("copies")).select("code")
                        .sortWithinPartitions("code").withColumn("name", F.monotonically_increasing_id()), "block-names")

@@ -26,7 +26,7 @@ from shelfwise.session import source_table
 ANCHOR = 6              # words of an anchor
 PLACE_BITS = 20         # a piece of text has fewer words than 2 ** 20
 SHARD_WORDS = 400_000   # words indexed at once, unless one anchor has more
-FREQUENT = 20_000       # anchors with more places are dealt to shards window by window
+FREQUENT = 4_000        # anchors with more places are dealt to shards window by window
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
