@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ WORD_GAP = re.compile(r" (?=\S)")
 ODD_GAP = re.compile(r" (?:\s|\Z)")
 UNRANKED = np.int64(1) << 40
 PIECE = 1 << 20       # characters encoded at once
-CACHED = 400_000      # chunks remembered by one task
+CACHED = 200_000      # chunks remembered by one task
 CACHED_LENGTH = 48
+TOKENS = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
 
 
 @dataclass
@@ -206,28 +207,24 @@ def decode_ids(vocabulary: Vocabulary, ids: bytes | None) -> str:
     return b"".join(parts).decode("utf-8", "replace")
 
 
-def encode(vocabulary: Vocabulary, text: Column, spark: SparkSession) -> Column:
-    """Binary column of packed token ids for every text."""
+def encode_and_decode(vocabulary: Vocabulary, text: Column, spark: SparkSession) -> Column:
+    """Column ``struct<ids, decoded>``: packed ids of every text and the text they stand for.
+
+    One task does both, so that the vocabulary and the texts lie in memory once.
+    """
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def bpe_encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            yield pd.Series(encoder.encode(texts), dtype=object)
-
-    return bpe_encode(text)
-
-
-def decode(vocabulary: Vocabulary, ids: Column, spark: SparkSession) -> Column:
-    """String column of the texts that packed token ids stand for."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.pandas_udf("string")
-    def bpe_decode(packed_ids: pd.Series) -> pd.Series:
-        return pd.Series([decode_ids(shared.value, ids) for ids in packed_ids], dtype=object)
+            parts = [pa.array([], TOKENS)]
+            for start in range(0, len(texts), 500):
+                ids = encoder.encode(t.as_py() for t in texts.slice(start, 500))
+                decoded = [decode_ids(shared.value, x) for x in ids]
+                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], fields=list(TOKENS)))
+            yield pa.concat_arrays(parts)
 
-    return bpe_decode(ids)
+    return F.arrow_udf(run, "ids binary, decoded string")(text)
 
 
 def tokenize(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
@@ -237,10 +234,9 @@ def tokenize(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> D
     texts have no tokens and decode to the empty text.
     """
     spark = docs.sparkSession
-    vocabulary = load_vocabulary(vocabulary_path)
-    encoded = packed(docs, encode(vocabulary, F.col(text_col), spark).alias("ids"))
-    return encoded.select("document", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          decode(vocabulary, F.col("ids"), spark).alias("decoded"))
+    tokens = encode_and_decode(load_vocabulary(vocabulary_path), F.col(text_col), spark)
+    return packed(docs, tokens.alias("t")).select(
+        "document", "t.ids", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), "t.decoded")
 
 
 def default_vocabulary() -> str:

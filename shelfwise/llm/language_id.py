@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,11 +96,13 @@ def language(model: LanguageModel, text: Column, spark: SparkSession) -> Column:
     """Column ``struct<lang_pred, score>`` for every text, the model being broadcast."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([predict(shared.value, t) for t in texts], columns=["lang_pred", "score"])
+    def identify(texts: pa.Array) -> pa.Array:
+        found = [predict(shared.value, t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
+            ["lang_pred", "score"])
 
-    return identify(text)
+    return F.arrow_udf(identify, "lang_pred string, score double")(text)
 
 
 def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,14 +116,14 @@ def quality(model: QualityModel, text: Column, spark: SparkSession, neighbours:
     """Score of every text; the model, of a size that the sample bounds, is broadcast."""
     shared = spark.sparkContext.broadcast(model)
 
-    def score(texts: pd.Series) -> pd.Series:
+    def score(texts: pa.Array) -> pa.Array:
         parts = [np.empty(0)]
-        for start in range(0, len(texts), 1000):
-            counts = np.stack([term_counts(t) for t in texts.iloc[start:start + 1000]])
+        for start in range(0, len(texts), 500):
+            counts = np.stack([term_counts(t.as_py()) for t in texts.slice(start, 500)])
             parts.append(vote(shared.value, counts, neighbours))
-        return pd.Series(np.concatenate(parts))
+        return pa.array(np.concatenate(parts))
 
-    return F.pandas_udf(score, "double")(text)
+    return F.arrow_udf(score, "double")(text)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
