@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 def delete_matching(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """Target rows whose key no staged row carries (a null key matches nothing).
 
-    The staged keys are made distinct first (partial aggregation before the
-    shuffle) and the anti join lets adaptive execution split a skewed target
-    partition or broadcast a small key set.
+    An anti join ignores repeats among the staged keys.  They are not made
+    distinct first: both sides then come straight from the join's own shuffle,
+    which lets adaptive execution split a skewed target partition.
     """
-    staged_keys = staged.select(key).where(F.col(key).isNotNull()).distinct()
+    staged_keys = staged.select(key).where(F.col(key).isNotNull())
     return target.join(staged_keys, on=key, how="left_anti")
 
 

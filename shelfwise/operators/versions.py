@@ -16,19 +16,16 @@ def latest_by_key(df: DataFrame, key: str, version: str = VERSION_COLUMN) -> Dat
     """Keep every row at its key's maximum version; null key or version drops.
 
     Planned as a partial aggregate of ``max(version)`` per key (combined map
-    side, so a hot key costs one row per map task) and a left-semi join on
-    the key.  The version test is written ``>=`` (a row's version never
-    exceeds its key's maximum, so it means ``==``) to keep it out of the join
-    keys: the join then reuses the aggregate's partitioning by key and the
-    per-key maxima are shuffled only once.  Adaptive execution splits a
-    skewed partition of the big side when one key holds many rows, and
-    broadcasts the maxima only when their runtime size is small.
+    side, so a hot key costs one row per map task) and a left-semi join on key
+    and version.  With the version among the join keys both sides are shuffled
+    for the join itself, so a key's versions lie in different partitions and
+    adaptive execution can split a partition that is still too large.
     """
     present = df.where(F.col(key).isNotNull() & F.col(version).isNotNull())
     maxima = present.groupBy(key).agg(F.max(version).alias("_latest")).withColumnRenamed(
         key, "_key")
     return present.join(maxima, (F.col(key) == F.col("_key"))
-                        & (F.col(version) >= F.col("_latest")), how="left_semi")
+                        & (F.col(version) == F.col("_latest")), how="left_semi")
 
 
 def max_version_by_key(df: DataFrame, key: str, version: str = VERSION_COLUMN) -> DataFrame:

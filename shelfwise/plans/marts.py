@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.filters import filter_above, filter_open_interval
 from shelfwise.operators.quality import check_not_empty, quality_report, row_counts
 from shelfwise.operators.ranking import join_leaderboards, leaderboard
-from shelfwise.plans.transforms import processed
+from shelfwise.plans.transforms import processed, processed_reviews_since
 from shelfwise.schemas import AUTHOR_MART_COLUMNS, BOOK_MART_COLUMNS, VERSION_COLUMN
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import Warehouse
@@ -189,7 +189,7 @@ def popular_authors_review_count_job(spark: SparkSession, source_dir: str) -> Da
     """Write and return the top-10 authors by review count in the window."""
     return _mart_job(spark, source_dir, "popular_authors_review_count",
                      lambda: popular_authors_review_count(
-                         processed(spark, source_dir, "reviews"),
+                         processed_reviews_since(spark, source_dir, WINDOW_START),
                          processed(spark, source_dir, "authors")))
 
 
@@ -197,7 +197,7 @@ def popular_authors_average_rating_job(spark: SparkSession, source_dir: str) ->
     """Write and return the top-10 authors by mean rating in the window."""
     return _mart_job(spark, source_dir, "popular_authors_average_rating",
                      lambda: popular_authors_average_rating(
-                         processed(spark, source_dir, "reviews"),
+                         processed_reviews_since(spark, source_dir, WINDOW_START),
                          processed(spark, source_dir, "authors")))
 
 
@@ -205,7 +205,7 @@ def popular_books_review_count_job(spark: SparkSession, source_dir: str) -> Data
     """Write and return the top-10 books by review count in the window."""
     return _mart_job(spark, source_dir, "popular_books_review_count",
                      lambda: popular_books_review_count(
-                         processed(spark, source_dir, "reviews"),
+                         processed_reviews_since(spark, source_dir, WINDOW_START),
                          processed(spark, source_dir, "books")))
 
 
@@ -213,12 +213,12 @@ def popular_books_average_rating_job(spark: SparkSession, source_dir: str) -> Da
     """Write and return the top-10 books by mean rating in the window."""
     return _mart_job(spark, source_dir, "popular_books_average_rating",
                      lambda: popular_books_average_rating(
-                         processed(spark, source_dir, "reviews"),
+                         processed_reviews_since(spark, source_dir, WINDOW_START),
                          processed(spark, source_dir, "books")))
 
 
 def _both_lists(spark, source_dir, dim_entity, by_rating, by_count):
-    reviews = processed(spark, source_dir, "reviews")
+    reviews = processed_reviews_since(spark, source_dir, WINDOW_START)
     dim = processed(spark, source_dir, dim_entity)
     return by_rating(reviews, dim), by_count(reviews, dim)
 
@@ -281,7 +281,7 @@ def refresh_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def marts_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the four top-10 lists; fails naming the first empty one."""
-    reviews = processed(spark, source_dir, "reviews")
+    reviews = processed_reviews_since(spark, source_dir, WINDOW_START)
     authors = processed(spark, source_dir, "authors")
     books = processed(spark, source_dir, "books")
     report = quality_report({
@@ -303,7 +303,7 @@ def mart_append_rerun_job(spark: SparkSession, source_dir: str) -> DataFrame:
     name = "popular_authors_review_count"
     for _ in range(2):
         marts.append(name, popular_authors_review_count(
-            processed(spark, source_dir, "reviews"), processed(spark, source_dir, "authors")))
+            processed_reviews_since(spark, source_dir, WINDOW_START), processed(spark, source_dir, "authors")))
     return marts.read(name)
 
 

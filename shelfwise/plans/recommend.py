@@ -29,7 +29,6 @@ from shelfwise.plans.transforms import processed
 from shelfwise.session import run_dir
 
 TOP_N = 10
-INT_MAX = 2 ** 31 - 1
 
 
 def training_pairs(reviews: DataFrame) -> DataFrame:
@@ -44,18 +43,23 @@ def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
 
     Numbers are row numbers within each partition of the distinct values plus
     that partition's offset; only one count per partition reaches the
-    driver, so no task or driver ever holds all values.
+    driver, so no task or driver ever holds all values.  The partitions are
+    written once: every use then sees the same numbers, however Spark deals
+    out the work.
     """
+    spark = values.sparkSession
+    path = run_dir(spark, "id-index")
     distinct = (values.select(column).where(F.col(column).isNotNull()).distinct()
                 .withColumn("_part", F.spark_partition_id()))
-    numbered = distinct.withColumn(
-        "_row", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)
+    (distinct.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)
+     .write.parquet(path))
+    numbered = spark.read.parquet(path)
     counts = sorted((r["_part"], r["count"]) for r in numbered.groupBy("_part").count().collect())
     offsets, total = [], 0
     for part, count in counts:
         offsets.append((part, total))
         total += count
-    offset_df = values.sparkSession.createDataFrame(offsets, "_part int, _offset long")
+    offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
     return (numbered.join(F.broadcast(offset_df), "_part")  # one row per partition
             .select(column, (F.col("_offset") + F.col("_row")).cast("int").alias(index)))
 
@@ -63,31 +67,20 @@ def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
 class RatingModel:
     """Global mean plus ALS factors of the centred ratings.
 
-    ALS needs integer ids.  Ids that already fit in 0..2^31-1 are used as
-    they are; otherwise users and books are renumbered densely first
+    ALS needs integer ids, so users and books are renumbered densely first
     (``dense_index``) and mapped back in every result.
     """
 
-    def __init__(self, mean: float, als: ALSModel, user_index: DataFrame | None = None,
-                 book_index: DataFrame | None = None):
+    def __init__(self, mean: float, als: ALSModel, user_index: DataFrame, book_index: DataFrame):
         self.mean, self.als = mean, als
         self.user_index, self.book_index = user_index, book_index
 
-    @staticmethod
-    def _fits(low, high) -> bool:
-        return low is None or (0 <= low and high <= INT_MAX)
-
     @classmethod
     def fit(cls, pairs: DataFrame, rank: int = 4, reg: float = 0.5, max_iter: int = 10,
             seed: int = 7) -> "RatingModel":
-        stats = pairs.agg(F.avg("rating"), F.min("user_id"), F.max("user_id"),
-                          F.min("book_id"), F.max("book_id")).first()
-        mean = stats[0]
-        user_index = None if cls._fits(stats[1], stats[2]) else dense_index(
-            pairs, "user_id", "_user")
-        book_index = None if cls._fits(stats[3], stats[4]) else dense_index(
-            pairs, "book_id", "_book")
-        model = cls(mean, None, user_index, book_index)
+        mean = pairs.agg(F.avg("rating")).first()[0]
+        model = cls(mean, None, dense_index(pairs, "user_id", "_user"),
+                    dense_index(pairs, "book_id", "_book"))
         als = ALS(userCol="_user", itemCol="_book", ratingCol="centred", rank=rank,
                   regParam=reg, maxIter=max_iter, seed=seed, coldStartStrategy="nan")
         model.als = als.fit(model._to_ids(pairs).withColumn(
@@ -98,21 +91,11 @@ class RatingModel:
         """Add the ALS ids ``_user`` and ``_book`` (-1 for ids the model never saw)."""
         for column, index, name in (("user_id", self.user_index, "_user"),
                                     ("book_id", self.book_index, "_book")):
-            if column not in df.columns:
-                continue
-            if index is None:
-                df = df.withColumn(name, F.col(column).cast("int"))
-            else:
+            if column in df.columns:
                 df = (df.join(index, column, "left")
                       .withColumn(name, F.coalesce(F.col(name), F.lit(-1))))
         return df
 
-    def _from_ids(self, df: DataFrame, name: str, column: str,
-                  index: DataFrame | None) -> DataFrame:
-        if index is None:
-            return df.withColumn(column, F.col(name).cast("long")).drop(name)
-        return df.join(index, name, "inner").drop(name)
-
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``; unseen users or books get the global mean."""
         factor = F.col("prediction")
@@ -126,8 +109,7 @@ class RatingModel:
                 .select("_user", F.explode("recommendations").alias("r"))
                 .select("_user", F.col("r._book").alias("_book"),
                         (F.lit(self.mean) + F.col("r.rating")).alias("predicted_rating")))
-        recs = self._from_ids(recs, "_user", "user_id", self.user_index)
-        return self._from_ids(recs, "_book", "book_id", self.book_index)
+        return recs.join(self.user_index, "_user").join(self.book_index, "_book").drop("_user", "_book")
 
     def save(self, path: str) -> None:
         self.als.write().save(f"{path}/als")
@@ -135,13 +117,16 @@ class RatingModel:
         spark.createDataFrame([(self.mean,)], "global_mean double").write.parquet(
             f"{path}/global_mean")
         for name, index in (("user_index", self.user_index), ("book_index", self.book_index)):
-            if index is not None:
-                index.write.parquet(f"{path}/{name}")
+            index.write.parquet(f"{path}/{name}")
 
 
 def holdout_report(pairs: DataFrame, seed: int = 11, **fit_args) -> DataFrame:
-    """RMSE on a random held-out 10% of pairs: model against book-mean baseline."""
-    train, test = pairs.randomSplit([0.9, 0.1], seed)
+    """RMSE on a held-out 10% of pairs: model against book-mean baseline.
+
+    A hash of user, book and seed picks the pairs, so reruns hold out the same.
+    """
+    held_out = F.pmod(F.xxhash64("user_id", "book_id", F.lit(seed)), F.lit(10)) == 0
+    train, test = pairs.where(~held_out), pairs.where(held_out)
     model = RatingModel.fit(train, **fit_args)
     book_mean = train.groupBy("book_id").agg(F.avg("rating").alias("book_mean"))
     scored = (model.predict(test).join(book_mean, "book_id", "left")
@@ -152,14 +137,18 @@ def holdout_report(pairs: DataFrame, seed: int = 11, **fit_args) -> DataFrame:
         F.count(F.lit(1)).alias("held_out_pairs"))
 
 
-def recommend_unrated(model: RatingModel, pairs: DataFrame, n: int = TOP_N,
-                      tier_sizes: tuple[int, ...] = (50, 500)) -> DataFrame:
-    """Top ``n`` unrated books per training user, ranked by predicted rating."""
+def recommend_unrated(model: RatingModel, pairs: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Top ``n`` unrated books per training user, ranked by predicted rating.
+
+    Users are served in tiers by how many books they rated, each tier reaching
+    twice as far as the one before, so nobody needs more than about twice the
+    candidates that their own rated books call for.
+    """
     rated = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated"))
-    bounds = [0, *tier_sizes]
     max_rated = rated.agg(F.max("rated")).first()[0] or 0
-    if max_rated > bounds[-1]:
-        bounds.append(max_rated)
+    bounds = [0, n]
+    while bounds[-1] < max_rated:
+        bounds.append(2 * bounds[-1])
     parts = []
     for low, high in zip(bounds, bounds[1:]):
         users = rated.where((F.col("rated") > low) & (F.col("rated") <= high)).select("user_id")

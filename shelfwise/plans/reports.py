@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.filters import filter_open_interval
 from shelfwise.operators.ranking import enrich_top_k, top_k
 from shelfwise.plans.marts import WINDOW_END, WINDOW_START, TOP_K
-from shelfwise.plans.transforms import (PROCESSED_AUTHORS_SQL, PROCESSED_BOOKS_SQL,
+from shelfwise.plans.transforms import (processed_reviews_since, PROCESSED_AUTHORS_SQL, PROCESSED_BOOKS_SQL,
                                         PROCESSED_REVIEWS_SQL, PROCESSED_USERS_SQL, processed)
 from shelfwise.schemas import VERSION_COLUMN
 
@@ -172,7 +172,7 @@ def daily_review_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_reviewers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten users with the most processed reviews in the window, with names."""
-    return top_reviewers(processed(spark, source_dir, "reviews"),
+    return top_reviewers(processed_reviews_since(spark, source_dir, WINDOW_START),
                          processed(spark, source_dir, "users"))
 
 
@@ -226,7 +226,7 @@ def approx_rating_quantiles_per_author_job(spark: SparkSession, source_dir: str)
 
 def filter_review_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed reviews created strictly inside the daily run's window."""
-    return filter_review_window(processed(spark, source_dir, "reviews"))
+    return filter_review_window(processed_reviews_since(spark, source_dir, WINDOW_START))
 
 
 def author_catalogue_size_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import parse_review_timestamp
 from shelfwise.functions.text import clean_review_text, squeeze_whitespace
 from shelfwise.operators.versions import latest_by_key
-from shelfwise.schemas import AUTHOR_SPEC, BOOK_SPEC, REVIEW_SPEC, SPECS, USER_SPEC, EntitySpec
+from shelfwise.schemas import (AUTHOR_SPEC, BOOK_SPEC, REVIEW_SPEC, SPECS, USER_SPEC,
+                               VERSION_COLUMN, EntitySpec)
 from shelfwise.session import run_dir, source_table
 
 REVIEW_DATE_COLUMNS = ("review_added_date", "review_updated_date")
@@ -133,6 +134,18 @@ def processed(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     return process_entity(SPECS[entity], read_versions(spark, source_dir, entity))
 
 
+def processed_reviews_since(spark: SparkSession, source_dir: str, start) -> DataFrame:
+    """Processed reviews whose latest version is newer than ``start``.
+
+    Older versions can't be the latest of such a review, so they are left out
+    at the scan.  Versions after a window's end stay: they decide which is latest.
+    """
+    spec = SPECS["reviews"]
+    recent = read_versions(spark, source_dir, "reviews").where(
+        F.col(VERSION_COLUMN) > F.lit(start).cast("timestamp_ntz"))
+    return process_entity(spec, recent)
+
+
 def _write_processed(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     out = f"{run_dir(spark, f'transform_{entity}')}/processed_{entity}"
     processed(spark, source_dir, entity).write.parquet(out)

@@ -81,11 +81,20 @@ def csv_load_typed(spark: SparkSession, path: str, schema: T.StructType,
                    null_value: str | None = NULL_MARKER) -> DataFrame:
     """Load headed CSV into declared types, failing on any malformed line.
 
-    The header must name the declared columns (checked, not ignored), and a
-    value that does not parse as its declared type fails the load.
+    Columns are bound by name, in whatever order the files name them; all files
+    of one load must have the same order.  A declared column that is missing, a
+    column that is not declared, or a value that does not parse as its declared
+    type fails the load.
     """
-    return (spark.read.schema(schema).options(**reader_options(null_value))
+    options = reader_options(null_value)
+    header = spark.read.options(**options).option("recursiveFileLookup", "true").csv(path).columns
+    if header and set(header) != set(schema.fieldNames()):
+        raise ValueError(f"{path} has columns {header}, declared are {schema.fieldNames()}")
+    in_file = T.StructType([schema[name] for name in header]) if header else schema
+    rows = (spark.read.schema(in_file).options(**options)
             .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
+    folders = [name for name in rows.columns if name not in header]  # columns that folder names hold
+    return rows.select(*schema.fieldNames(), *(folders if header else []))
 
 
 def csv_scan_inferred(spark: SparkSession, path: str,

@@ -13,11 +13,13 @@ from shelfwise.schemas import ALLOWED_FILE_NAMES, SPECS
 def list_landing_zone(spark: SparkSession, landing_path: str) -> DataFrame:
     """List the files under ``landing_path`` (recursively), reading no content.
 
-    Gives ``path``, ``size_bytes`` and ``modified_at`` (wall clock).
+    Gives ``file_id``, ``path``, ``size_bytes`` and ``modified_at`` (wall clock).
+    The id is a hash of the file's path as the file sources' metadata write it,
+    so it equals the id that a reader of the file's rows gets.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .load(landing_path)
-            .select("path", F.col("length").alias("size_bytes"),
+            .select(F.xxhash64(F.col("_metadata.file_path")).alias("file_id"), "path", F.col("length").alias("size_bytes"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
 
 
@@ -87,7 +89,7 @@ def read_landed_csv(spark: SparkSession, landing_path: str,
     """
     from shelfwise.sources.csv import reader_options
     allowed = ALLOWED_FILE_NAMES if allowed is None else allowed
-    files = list_landing_zone(spark, landing_path).withColumn("file_id", F.xxhash64("path"))
+    files = list_landing_zone(spark, landing_path)
     versions = {}
     for file_name, entity in allowed.items():
         spec = SPECS[entity]

@@ -1,5 +1,7 @@
 """Physical-plan checks: what runs in the JVM, what reaches the scan, what shuffles."""
 
+from shelfwise.operators.merge import delete_matching
+from shelfwise.operators.versions import latest_by_key
 from shelfwise.plans import marts, transforms
 from shelfwise.plans.load import bucketed_author_reviews
 from shelfwise.plans.transforms import processed
@@ -16,13 +18,39 @@ def test_transforms_run_without_python(spark, small):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_window_filter_reaches_the_scan(spark, small):
-    reviews = spark.read.parquet(f"{small}/review_versions.parquet")
-    authors = processed(spark, small, "authors")
-    plan = _plan(marts.popular_authors_review_count(reviews, authors))
-    assert "PushedFilters: [IsNotNull(record_create_timestamp), " \
-           "GreaterThan(record_create_timestamp" in plan
-    assert "TakeOrderedAndProject" in plan
+def test_window_start_reaches_every_review_scan(spark, small):
+    for job in (marts.best_authors, marts.best_books):
+        reviews = transforms.processed_reviews_since(spark, small, marts.WINDOW_START)
+        dim = processed(spark, small, "authors" if job is marts.best_authors else "books")
+        lists = ((marts.popular_authors_average_rating, marts.popular_authors_review_count)
+                 if job is marts.best_authors else
+                 (marts.popular_books_average_rating, marts.popular_books_review_count))
+        plan = _plan(job(*(make(reviews, dim) for make in lists)))
+        scans = [x for x in plan.splitlines() if "FileScan" in x and "review_id" in x]
+        assert scans and all("GreaterThan(record_create_timestamp" in x for x in scans)
+        assert "TakeOrderedAndProject" in plan
+
+
+def test_versions_of_a_hot_key_are_split(spark, tmp_path):
+    path = str(tmp_path / "hot")
+    (spark.range(400_000).selectExpr(
+        "if(id % 10 < 6, 0L, id) as review_id", "timestamp_ntz'2024-01-01 00:00:00' as record_create_timestamp",
+        "uuid() as text").write.parquet(path))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    hot = spark.read.parquet(path)
+    staged = spark.range(0, 400_000, 7).selectExpr("id + 1 as review_id")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for df in (latest_by_key(hot, "review_id"), delete_matching(hot, staged, "review_id")):
+            df.collect()
+            assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_top_k_list_is_broadcast(spark, small):

@@ -115,3 +115,15 @@ def test_typed_load_accepts_whole_second_timestamps(spark, tmp_path):
                     "1,a,b,c,d,e,f,g,true,2024-01-01 10:00:00\n", encoding="utf-8")
     row = csv_load_typed(spark, str(path), USERS).first()
     assert row.record_create_timestamp == dt.datetime(2024, 1, 1, 10)
+
+
+def test_csv_columns_are_bound_by_name(spark, tmp_path):
+    df = _users(spark)
+    path = str(tmp_path / "reordered")
+    csv_sink(df.select(*reversed(df.columns)), path)
+    back = csv_load_typed(spark, path, USERS)
+    assert back.columns == USERS.fieldNames()
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.select(*USERS.fieldNames()).collect()))
+    csv_sink(df.select(*df.columns[1:]), str(tmp_path / "short"))
+    with pytest.raises(ValueError):
+        csv_load_typed(spark, str(tmp_path / "short"), USERS)
