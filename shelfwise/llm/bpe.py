@@ -28,10 +28,9 @@ WORDS = regex.compile(
 WORD_GAP = re.compile(r" (?=\S)")
 ODD_GAP = re.compile(r" (?:\s|\Z)")
 UNRANKED = np.int64(1) << 40
-PIECE = 1 << 20       # characters encoded at once
-CACHED = 200_000      # chunks remembered by one task
+PIECE = 1 << 19       # characters encoded at once
+CACHED = 120_000      # chunks remembered by one task
 CACHED_LENGTH = 48
-TOKENS = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
 
 
 @dataclass
@@ -217,12 +216,11 @@ def encode_and_decode(vocabulary: Vocabulary, text: Column, spark: SparkSession)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            parts = [pa.array([], TOKENS)]
+            # Results leave in small parts, so that a large batch is held only once.
             for start in range(0, len(texts), 500):
                 ids = encoder.encode(t.as_py() for t in texts.slice(start, 500))
                 decoded = [decode_ids(shared.value, x) for x in ids]
-                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], fields=list(TOKENS)))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return F.arrow_udf(run, "ids binary, decoded string")(text)
 
