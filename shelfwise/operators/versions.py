@@ -6,7 +6,7 @@ Ties and exact copies all survive, so the key may repeat after selection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.schemas import VERSION_COLUMN
@@ -50,16 +50,22 @@ def version_depth_histogram(df: DataFrame, key: str) -> DataFrame:
     return depth.groupBy("versions").agg(F.count(F.lit(1)).alias("keys"))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A 256-bit digest of a row; nulls and the borders between columns count."""
+    return F.sha2(F.to_json(F.array(*(F.col(c).cast("string") for c in columns))), 256)
+
+
 def latest_version_ties(df: DataFrame, key: str, version: str = VERSION_COLUMN,
                         ignore: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Keys keeping more than one row after latest-version selection.
 
     ``distinct_at_latest`` compares the kept rows on every column except
     ``ignore`` (nulls equal); ``conflict`` flags keys whose kept rows differ.
+    Rows are compared by digest, so no text is shuffled.
     """
-    cols = [c for c in df.columns if c not in ignore]
-    kept = latest_by_key(df.select(*cols), key, version)
-    per_row = kept.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    compared = row_digest([c for c in df.columns if c not in ignore])
+    kept = latest_by_key(df.select(key, version, compared.alias("_row")), key, version)
+    per_row = kept.groupBy(key, version, "_row").agg(F.count(F.lit(1)).alias("n"))
     return (per_row.groupBy(key).agg(
         F.max(version).alias("latest_version"),
         F.sum("n").alias("rows_at_latest"),

@@ -27,8 +27,11 @@ VERSION_TABLE_ORDER = ["review_versions", "book_versions", "author_versions", "u
 
 
 def _flag_missing(rows: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    present = keys.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    present = present.withColumn(flag, F.lit(False))
+    # The distinct keys are written first: adaptive execution splits a hot key
+    # only if both sides of the join are shuffled for the join itself.
+    path = run_dir(rows.sparkSession, f"known-{key}")
+    keys.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct().write.parquet(path)
+    present = rows.sparkSession.read.parquet(path).withColumn(flag, F.lit(False))
     return (rows.join(present, on=column, how="left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(True))))
 
@@ -47,7 +50,7 @@ def orphan_reviews(reviews: DataFrame, books: DataFrame, authors: DataFrame,
 
 def books_missing_author(books: DataFrame, authors: DataFrame) -> DataFrame:
     """Book rows whose ``authors`` is null or names no processed author."""
-    ids = authors.select(F.col("author_id").alias("authors")).distinct()
+    ids = authors.select(F.col("author_id").alias("authors"))
     return books.select("book_id", "title", "authors").join(ids, on="authors", how="left_anti") \
         .select("book_id", "title", "authors")
 
@@ -63,10 +66,13 @@ def review_author_mismatch(reviews: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct full rows (nulls equal) and the difference."""
+    """Per table: rows, distinct full rows (nulls equal) and the difference.
+
+    Rows are compared by digest, so no text is shuffled.
+    """
     parts = []
     for name, df in tables.items():
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        grouped = df.groupBy(V.row_digest(df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.agg(F.sum("_n").alias("row_count"),
                                  F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"),

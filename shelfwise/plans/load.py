@@ -19,7 +19,7 @@ from shelfwise.plans.marts import WINDOW_END, WINDOW_START
 from shelfwise.plans.transforms import (PROCESSED_AUTHORS_SQL, PROCESSED_BOOKS_SQL,
                                         PROCESSED_USERS_SQL, process_entity)
 from shelfwise.schemas import RAW_REVIEWS, REVIEWS, SPECS
-from shelfwise.session import run_dir, source_table
+from shelfwise.session import run_dir, source_table, tables_root
 from shelfwise.sources.csv import (NULL_MARKER, csv_append, csv_load_typed, csv_scan_inferred,
                                    csv_sink, writer_options)
 from shelfwise.sources.landing import landing_ingest, landing_manifest
@@ -105,7 +105,7 @@ def landing_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy allow-listed landed rows to a working zone; files and rows per entity."""
-    root = run_dir(spark, "landing_ingest")
+    root = tables_root(spark, "landing_ingest")
     manifest = landing_manifest(source_table(spark, source_dir, "landing_files"))
     return landing_ingest(manifest, landed_versions(spark, source_dir), f"{root}/working")
 
@@ -174,7 +174,7 @@ def reviews_not_restaged_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def _csv_round_trip(spark: SparkSession, source_dir: str, entity: str, job: str) -> DataFrame:
     """Export the processed entity as a new CSV version and load it back typed."""
     spec = SPECS[entity]
-    exports = Warehouse(spark, f"{run_dir(spark, job)}/exports")
+    exports = Warehouse(spark, f"{tables_root(spark, job)}/exports")
     processed = process_entity(spec, source_table(spark, source_dir, spec.versions_table))
     name = f"processed_{entity}_csv"
     csv_sink(processed, exports.new_version_path(name))
@@ -183,7 +183,7 @@ def _csv_round_trip(spark: SparkSession, source_dir: str, entity: str, job: str)
 
 def stage_typed_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Processed reviews exported as CSV, then bulk-loaded into the typed staging table."""
-    root = run_dir(spark, "stage_typed_reviews")
+    root = tables_root(spark, "stage_typed_reviews")
     loaded = _csv_round_trip(spark, source_dir, "reviews", "stage_typed_reviews")
     staging = Warehouse(spark, f"{root}/staging")
     staging.replace("staging_reviews", loaded)

@@ -19,7 +19,7 @@ from shelfwise.operators.quality import check_not_empty, quality_report, row_cou
 from shelfwise.operators.ranking import join_leaderboards, leaderboard
 from shelfwise.plans.transforms import processed, processed_reviews_since
 from shelfwise.schemas import AUTHOR_MART_COLUMNS, BOOK_MART_COLUMNS, VERSION_COLUMN
-from shelfwise.session import run_dir
+from shelfwise.session import run_dir, tables_root
 from shelfwise.sources.tables import Warehouse
 
 # The daily run's default window, bounds excluded.
@@ -123,6 +123,20 @@ def monthly_top_authors(reviews: DataFrame, authors: DataFrame, k: int = TOP_K)
             .select("month", "author_id", "review_count", "name"))
 
 
+def backfill_months(marts: Warehouse, name: str, months: DataFrame) -> None:
+    """Write ``months`` (column ``month``) into the mart ``name``.
+
+    Months that ``months`` has rows for are replaced, all others stay.
+    """
+    if marts.exists(name):
+        path = f"{run_dir(marts.spark, name)}/months"
+        months.write.parquet(path)
+        months = marts.spark.read.parquet(path)
+        others = marts.read(name).join(months.select("month").distinct(), on="month", how="left_anti")
+        months = months.unionByName(others)
+    marts.replace(name, months, partition_by=["month"])
+
+
 # -- the daily analytics run ----------------------------------------------------
 
 AUTHOR_LISTS = ("popular_authors_review_count", "popular_authors_average_rating")
@@ -180,7 +194,7 @@ def refresh_marts(warehouse: Warehouse, marts: Warehouse, start=WINDOW_START, en
 # -- jobs ----------------------------------------------------------------------
 
 def _mart_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    marts = Warehouse(spark, run_dir(spark, name))
+    marts = Warehouse(spark, f"{tables_root(spark, name)}/marts")
     marts.replace(name, build())
     return marts.read(name)
 
@@ -274,9 +288,8 @@ def _load_warehouse_from_sources(spark: SparkSession, source_dir: str, root: str
 
 def refresh_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily analytics run over warehouse tables built from the landed data."""
-    root = run_dir(spark, "refresh_marts")
-    warehouse = _load_warehouse_from_sources(spark, source_dir, root)
-    return refresh_marts(warehouse, Warehouse(spark, f"{root}/marts"))
+    warehouse = _load_warehouse_from_sources(spark, source_dir, run_dir(spark, "refresh_marts"))
+    return refresh_marts(warehouse, Warehouse(spark, f"{tables_root(spark, 'refresh_marts')}/marts"))
 
 
 def marts_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,14 +324,12 @@ def monthly_top_authors_backfill_job(spark: SparkSession, source_dir: str) -> Da
     """Write the monthly leaderboards, one partition per month, and return them.
 
     The mart is a versioned table partitioned by month: a backfill writes a
-    new version holding every month it computed, which replaces the earlier
-    contents of those months once committed.
+    new version, in which the months it computed replace their earlier contents.
     """
-    marts = Warehouse(spark, run_dir(spark, "monthly_top_authors_backfill"))
-    marts.replace("monthly_top_authors",
-                  monthly_top_authors(processed(spark, source_dir, "reviews"),
-                                      processed(spark, source_dir, "authors")),
-                  partition_by=["month"])
+    marts = Warehouse(spark, f"{tables_root(spark, 'monthly_top_authors_backfill')}/marts")
+    backfill_months(marts, "monthly_top_authors",
+                    monthly_top_authors(processed(spark, source_dir, "reviews"),
+                                        processed(spark, source_dir, "authors")))
     return marts.read("monthly_top_authors").select("month", "author_id", "review_count", "name")
 
 

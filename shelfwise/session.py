@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+TABLES_SETTING = "spark.shelfwise.tables.dir"
+
 
 def build_session(master: str = "local[*]", app_name: str = "shelfwise",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -65,6 +67,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shelfwise/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def tables_root(spark: SparkSession, job: str) -> str:
+    """The folder that holds the tables ``job`` publishes.
+
+    ``spark.shelfwise.tables.dir`` names one lasting folder, where a rerun
+    replaces what earlier runs wrote.  Without it every run gets its own.
+    """
+    lasting = spark.conf.get(TABLES_SETTING, None)
+    return lasting.rstrip("/") if lasting else run_dir(spark, job)
+
+
 def source_table(spark: SparkSession, source_dir: str, name: str):
     """Read one landed table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

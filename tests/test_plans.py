@@ -3,6 +3,7 @@
 from shelfwise.operators.merge import delete_matching
 from shelfwise.operators.versions import latest_by_key
 from shelfwise.plans import marts, transforms
+from shelfwise.plans.checks import orphan_reviews
 from shelfwise.plans.load import bucketed_author_reviews
 from shelfwise.plans.transforms import processed
 from shelfwise.sources.tables import Warehouse
@@ -42,10 +43,13 @@ def test_versions_of_a_hot_key_are_split(spark, tmp_path):
     before = {k: spark.conf.get(k, None) for k in settings}
     hot = spark.read.parquet(path)
     staged = spark.range(0, 400_000, 7).selectExpr("id + 1 as review_id")
+    refs = hot.selectExpr("uuid() as review_id", "review_id as book_id", "1L as author_id", "1L as user_id")
+    books, one = staged.toDF("book_id"), spark.range(1, 2)
+    orphans = orphan_reviews(refs, books, one.toDF("author_id"), one.toDF("user_id"))
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        for df in (latest_by_key(hot, "review_id"), delete_matching(hot, staged, "review_id")):
+        for df in (latest_by_key(hot, "review_id"), delete_matching(hot, staged, "review_id"), orphans):
             df.collect()
             assert "skew=true" in _plan(df)
     finally:
