@@ -8,9 +8,14 @@ repeated dimension rows multiply.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A dimension table, or a function that gives its rows for a small table of keys.
+Dimension = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def count_by_key(df: DataFrame, key: str, column: str, name: str = "review_count") -> DataFrame:
     """Rows with non-null ``column`` per key (null key is one group); not distinct."""
@@ -31,19 +36,22 @@ def top_k(df: DataFrame, metric: str, key: str, k: int = 10) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(metric), F.asc_nulls_last(key)).limit(k)
 
 
-def enrich_top_k(top: DataFrame, dim: DataFrame, key: str,
+def enrich_top_k(top: DataFrame, dim: Dimension, key: str,
                  dim_columns: list[str]) -> DataFrame:
     """Inner join of a top-k list to its dimension, after the cut.
 
     The list has at most k rows, a size known before the join, so it is
-    broadcast and the dimension is scanned once without a shuffle.
+    broadcast and the dimension is scanned once without a shuffle.  A dimension
+    given as a function is asked only for the keys on the list.
     """
+    if callable(dim):
+        dim = dim(top.select(key))
     return (dim.select(key, *dim_columns)
             .join(F.broadcast(top), on=key, how="inner")
             .select(*top.columns, *dim_columns))
 
 
-def leaderboard(facts: DataFrame, dim: DataFrame, key: str, metric: str,
+def leaderboard(facts: DataFrame, dim: Dimension, key: str, metric: str,
                 aggregate, dim_columns: list[str], k: int = 10) -> DataFrame:
     """Group ``facts`` by key, keep the top k by ``metric`` and join ``dim``."""
     ranked = facts.groupBy(key).agg(aggregate.alias(metric))

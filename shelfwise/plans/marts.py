@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.filters import filter_above, filter_open_interval
 from shelfwise.operators.quality import check_not_empty, quality_report, row_counts
-from shelfwise.operators.ranking import join_leaderboards, leaderboard
-from shelfwise.plans.transforms import processed, processed_reviews_since
+from shelfwise.operators.ranking import Dimension, join_leaderboards, leaderboard
+from shelfwise.plans.transforms import processed, processed_for_keys, processed_reviews_since
 from shelfwise.schemas import AUTHOR_MART_COLUMNS, BOOK_MART_COLUMNS, VERSION_COLUMN
 from shelfwise.session import run_dir, tables_root
 from shelfwise.sources.tables import Warehouse
@@ -32,7 +32,7 @@ def _window(reviews: DataFrame, start, end) -> DataFrame:
     return filter_open_interval(reviews, VERSION_COLUMN, start, end)
 
 
-def popular_authors_review_count(reviews: DataFrame, authors: DataFrame,
+def popular_authors_review_count(reviews: DataFrame, authors: Dimension,
                                  start=WINDOW_START, end=WINDOW_END, k: int = TOP_K) -> DataFrame:
     """The k most reviewed authors in the window, with their attributes."""
     facts = _window(reviews, start, end).select("author_id", "review_id")
@@ -40,7 +40,7 @@ def popular_authors_review_count(reviews: DataFrame, authors: DataFrame,
                        F.count("review_id"), AUTHOR_MART_COLUMNS, k)
 
 
-def popular_authors_average_rating(reviews: DataFrame, authors: DataFrame,
+def popular_authors_average_rating(reviews: DataFrame, authors: Dimension,
                                    start=WINDOW_START, end=WINDOW_END,
                                    k: int = TOP_K) -> DataFrame:
     """The k authors with the best mean review rating in the window."""
@@ -49,7 +49,7 @@ def popular_authors_average_rating(reviews: DataFrame, authors: DataFrame,
                        F.avg("review_rating"), AUTHOR_MART_COLUMNS, k)
 
 
-def popular_books_review_count(reviews: DataFrame, books: DataFrame,
+def popular_books_review_count(reviews: DataFrame, books: Dimension,
                                start=WINDOW_START, end=WINDOW_END, k: int = TOP_K) -> DataFrame:
     """The k most reviewed books in the window, with their attributes."""
     facts = _window(reviews, start, end).select("book_id", "review_id")
@@ -57,7 +57,7 @@ def popular_books_review_count(reviews: DataFrame, books: DataFrame,
                        F.count("review_id"), BOOK_MART_COLUMNS, k)
 
 
-def popular_books_average_rating(reviews: DataFrame, books: DataFrame,
+def popular_books_average_rating(reviews: DataFrame, books: Dimension,
                                  start=WINDOW_START, end=WINDOW_END, k: int = TOP_K) -> DataFrame:
     """The k books with the best mean review rating in the window."""
     facts = _window(reviews, start, end).select("book_id", "review_rating")
@@ -204,7 +204,7 @@ def popular_authors_review_count_job(spark: SparkSession, source_dir: str) -> Da
     return _mart_job(spark, source_dir, "popular_authors_review_count",
                      lambda: popular_authors_review_count(
                          processed_reviews_since(spark, source_dir, WINDOW_START),
-                         processed(spark, source_dir, "authors")))
+                         processed_for_keys(spark, source_dir, "authors")))
 
 
 def popular_authors_average_rating_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def popular_authors_average_rating_job(spark: SparkSession, source_dir: str) ->
     return _mart_job(spark, source_dir, "popular_authors_average_rating",
                      lambda: popular_authors_average_rating(
                          processed_reviews_since(spark, source_dir, WINDOW_START),
-                         processed(spark, source_dir, "authors")))
+                         processed_for_keys(spark, source_dir, "authors")))
 
 
 def popular_books_review_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def popular_books_review_count_job(spark: SparkSession, source_dir: str) -> Data
     return _mart_job(spark, source_dir, "popular_books_review_count",
                      lambda: popular_books_review_count(
                          processed_reviews_since(spark, source_dir, WINDOW_START),
-                         processed(spark, source_dir, "books")))
+                         processed_for_keys(spark, source_dir, "books")))
 
 
 def popular_books_average_rating_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,12 +228,12 @@ def popular_books_average_rating_job(spark: SparkSession, source_dir: str) -> Da
     return _mart_job(spark, source_dir, "popular_books_average_rating",
                      lambda: popular_books_average_rating(
                          processed_reviews_since(spark, source_dir, WINDOW_START),
-                         processed(spark, source_dir, "books")))
+                         processed_for_keys(spark, source_dir, "books")))
 
 
 def _both_lists(spark, source_dir, dim_entity, by_rating, by_count):
     reviews = processed_reviews_since(spark, source_dir, WINDOW_START)
-    dim = processed(spark, source_dir, dim_entity)
+    dim = processed_for_keys(spark, source_dir, dim_entity)
     return by_rating(reviews, dim), by_count(reviews, dim)
 
 
@@ -295,8 +295,8 @@ def refresh_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def marts_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the four top-10 lists; fails naming the first empty one."""
     reviews = processed_reviews_since(spark, source_dir, WINDOW_START)
-    authors = processed(spark, source_dir, "authors")
-    books = processed(spark, source_dir, "books")
+    authors = processed_for_keys(spark, source_dir, "authors")
+    books = processed_for_keys(spark, source_dir, "books")
     report = quality_report({
         "popular_authors_review_count": popular_authors_review_count(reviews, authors),
         "popular_authors_average_rating": popular_authors_average_rating(reviews, authors),
@@ -316,7 +316,7 @@ def mart_append_rerun_job(spark: SparkSession, source_dir: str) -> DataFrame:
     name = "popular_authors_review_count"
     for _ in range(2):
         marts.append(name, popular_authors_review_count(
-            processed_reviews_since(spark, source_dir, WINDOW_START), processed(spark, source_dir, "authors")))
+            processed_reviews_since(spark, source_dir, WINDOW_START), processed_for_keys(spark, source_dir, "authors")))
     return marts.read(name)
 
 

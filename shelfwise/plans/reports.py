@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.filters import filter_open_interval
-from shelfwise.operators.ranking import enrich_top_k, top_k
+from shelfwise.operators.ranking import Dimension, enrich_top_k, top_k
 from shelfwise.plans.marts import WINDOW_END, WINDOW_START, TOP_K
-from shelfwise.plans.transforms import (processed_reviews_since, PROCESSED_AUTHORS_SQL, PROCESSED_BOOKS_SQL,
+from shelfwise.plans.transforms import (processed_for_keys, processed_reviews_since,
+                                        PROCESSED_AUTHORS_SQL, PROCESSED_BOOKS_SQL,
                                         PROCESSED_REVIEWS_SQL, PROCESSED_USERS_SQL, processed)
 from shelfwise.schemas import VERSION_COLUMN
 
@@ -28,7 +29,7 @@ def daily_review_volume(reviews: DataFrame) -> DataFrame:
                  F.avg("review_rating").alias("mean_rating")))
 
 
-def top_reviewers(reviews: DataFrame, users: DataFrame, start=WINDOW_START, end=WINDOW_END,
+def top_reviewers(reviews: DataFrame, users: Dimension, start=WINDOW_START, end=WINDOW_END,
                   k: int = TOP_K) -> DataFrame:
     """The k users with the most reviews created in the window, with names."""
     counts = (filter_open_interval(reviews, VERSION_COLUMN, start, end)
@@ -173,7 +174,7 @@ def daily_review_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_reviewers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten users with the most processed reviews in the window, with names."""
     return top_reviewers(processed_reviews_since(spark, source_dir, WINDOW_START),
-                         processed(spark, source_dir, "users"))
+                         processed_for_keys(spark, source_dir, "users"))
 
 
 def user_review_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ latest version is chosen, so a bad date in a superseded row is harmless.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +136,17 @@ def processed(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     return process_entity(SPECS[entity], read_versions(spark, source_dir, entity))
 
 
+def processed_for_keys(spark: SparkSession, source_dir: str, entity: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the processed rows of ``entity`` for a top-k list of keys.
+
+    Versions of other keys are left out right after the scan, before the latest
+    ones are chosen, so the size of the entity's table hardly matters.
+    """
+    spec = SPECS[entity]
+    versions = read_versions(spark, source_dir, entity)
+    return lambda keys: process_entity(spec, versions.join(F.broadcast(keys), on=spec.key, how="left_semi"))
+
+
 def processed_reviews_since(spark: SparkSession, source_dir: str, start) -> DataFrame:
     """Processed reviews whose latest version is newer than ``start``.
 

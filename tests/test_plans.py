@@ -64,6 +64,17 @@ def test_top_k_list_is_broadcast(spark, small):
     assert "BroadcastHashJoin" in _plan(df) or "BroadcastExchange" in _plan(df)
 
 
+def test_only_listed_books_are_deduplicated(spark, small):
+    df = marts.popular_books_review_count(transforms.processed_reviews_since(spark, small, marts.WINDOW_START),
+                                          transforms.processed_for_keys(spark, small, "books"))
+    whole = marts.popular_books_review_count(processed(spark, small, "reviews"), processed(spark, small, "books"))
+    assert sorted(df.collect()) == sorted(whole.collect())
+    # Every scan of books is cut to the broadcast list before anything is shuffled.
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [i for i, x in enumerate(lines) if "Relation" in x and "title" in x]
+    assert scans and all(any("LeftSemi" in x for x in lines[i - 3:i]) for i in scans)
+
+
 def test_bucketed_join_reads_buckets_without_exchange(spark, small, tmp_path):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
