@@ -13,6 +13,7 @@ from shelfwise.llm.mixing import first_words, mix_sources, source_targets, word_
 from shelfwise.llm.nearest import nearest_neighbours
 from shelfwise.llm.quality import quality_job, score_quality
 from shelfwise.llm.secrets import find_secrets, written
+from shelfwise.llm.tables import held_out
 
 
 def test_tokens_equal_those_of_the_tokenizers_library(spark):
@@ -54,6 +55,33 @@ def test_quality_of_held_out_documents(spark, medium, docs):
         assert score_quality(docs, known).where("score between 0 and 1").count() == docs.count()
 
 
+def test_quality_that_lies_only_in_the_words(spark):
+    # Invented prose; the poor texts have the same letters' kinds, word lengths and punctuation.
+    r = random.Random(6)
+    groups = ["the our his her one any".split(), "old red big new low sad".split(), "cat dog man boy cow hen".split(),
+              "saw met fed hit got led".split()]
+    other = "win buy bet hot sex ads pay tip fun bid vip xxx".split()
+
+    def prose():
+        return [r.choice(groups[i]) for _ in range(r.randint(12, 30)) for i in (0, 1, 2, 3, 0, 2)]
+
+    def shuffled():
+        words = prose()
+        return r.sample(words, len(words))
+
+    def written_out(words):
+        # No word twice in a row, and whole sentences of six words.
+        words = [w for i, w in enumerate(words) if i == 0 or w != words[i - 1]]
+        return " ".join(w + "." * (i % 6 == 5) for i, w in enumerate(words[:len(words) // 6 * 6]))
+
+    for poor in (lambda: [r.choice(other) for _ in prose()], shuffled):
+        rows = [(i, written_out(prose() if i % 2 else poor()), i % 2) for i in range(600)]
+        df = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+        found = score_quality(df.select("doc_id", "text"), df.select("doc_id", "quality")).where(held_out(F.col("document.doc_id")))
+        right = [(row["score"] >= 0.5) == row["document"]["doc_id"] % 2 for row in found.collect()]
+        assert len(right) > 80 and sum(right) / len(right) > 0.95
+
+
 def level(sizes: dict, weights: dict) -> dict:
     """Targets by sharing out the excess again and again."""
     target, left = dict.fromkeys(sizes, 0.0), float(sum(sizes.values()))
