@@ -22,7 +22,10 @@ FORMS = {
     "access": ("", r"AKIA[A-Z0-9]{16,}", 20),
     "hex": ("", r"[0-9a-f]{24,}", 24),
 }
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Long tokens, read in each way that an encoding allows: '/' and '+' or '-' and '_' are the
+# token's own characters or part it from a path or a name.  '=' is only padding at its end.
+TOKENS = [rf"[A-Za-z0-9{own}]{{16,}}+(?:={{1,6}}+(?![A-Za-z0-9+/_=-]))?" for own in ("+/", "_-", "")]
+SHORTEST = 20     # characters of a tested token, with its padding
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings by name with their alphabets; a token has the first that holds all its characters.
 ENCODINGS = {
@@ -95,7 +98,20 @@ def tested_tokens(text: Column) -> Column:
                         F.floor(F.log2(F.char_length(value))).cast("int").alias("length_class"),
                         F.when(mixed, F.least(F.floor(-F.log10(p) * STEPS), F.lit(LOWEST)).cast("int")).alias("score"))
 
-    return F.filter(F.transform(matches(text, "", TOKEN), test), lambda t: t["score"].isNotNull())
+    found = F.array_distinct(F.concat(*(matches(text, "", t) for t in TOKENS)))
+    long = F.filter(found, lambda t: F.char_length(t["value"]) >= SHORTEST)
+    return F.filter(F.transform(long, test), lambda t: t["score"].isNotNull())
+
+
+def joined(spans: Column) -> Column:
+    """The spans in order, those that overlap made one."""
+    def step(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), s["kind"].alias("kind"))
+        return F.when(s["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(s)))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start:int,end:int,kind:int>>"), step)
 
 
 def rejected_scores(tokens: DataFrame, rate: float) -> dict[str, int]:
@@ -120,7 +136,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``spans`` is an array of ``start``, ``end`` (in characters, end exclusive),
     ``kind`` (its place in ``assign, access, hex, random``) and is sorted so.
-    Random tokens that touch a secret of a known form are not listed again.  Null
+    Random tokens that touch a secret of a known form are not listed again; those
+    that overlap, being parts of one string, are listed as one.  Null
     counts as the empty text; each input row gives one row.
     """
     text = F.coalesce(F.replace(F.col(text_col), F.lit(MARK), F.lit("\x02")), F.lit(""))
@@ -139,8 +156,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         bound = F.coalesce(F.try_element_at(limit, F.concat_ws(":", t["encoding"], t["length_class"])), F.lit(LOWEST + 1))
         return (t["score"] < bound) & ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
 
-    random = F.transform(F.filter("tokens", kept), lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), F.lit(len(FORMS)).alias("kind")))
+    random = joined(F.transform(F.filter("tokens", kept), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), F.lit(len(FORMS)).alias("kind"))))
     order = F.transform(F.concat("known", random), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     return found.select("doc_id", F.sort_array(order).alias("spans"))
 

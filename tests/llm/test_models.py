@@ -143,6 +143,17 @@ def test_secrets_of_known_forms_and_random_tokens(spark):
     assert re.fullmatch(r"[\w:,]*", ",".join(found.values()))
 
 
+def test_random_tokens_joined_to_a_name_or_a_path(spark):
+    # All secrets here are made up for the test.
+    whole, dashed = "q7Zt4LmX9vB2nKc8RwYp3HsD", "q7Zt4LmX9vB2-nKc8RwYp3HsD"
+    cases = [("SESSION_SIG=", whole, ""), ("https://a.example/f?sig=", whole, "&n=1"), ("see /get/", dashed, " there"),
+             ("/static/files/of/the/user/", dashed, "/raw"), ("SIGNING_SALT_OF_THE_SHOP=", whole, "\nB=2"),
+             ("X=", "q7Zt4LmX9vB2nKc8Rw==", ""), ("/" + "w" * 16 + "/" + "w" * 24 + "/", whole, "")]
+    df = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases)], "doc_id bigint, text string")
+    found = dict(find_secrets(df).select("doc_id", written(F.col("spans"))).collect())
+    assert found == {i: f"random:{len(before)}:{len(before + secret)}" for i, (before, secret, _) in enumerate(cases)}
+
+
 def test_neighbours_equal_those_of_all_distances(spark):
     r = np.random.default_rng(3)
     vectors = r.standard_normal((300, 12)).astype(np.float32)
