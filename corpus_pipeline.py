@@ -15,7 +15,7 @@ from shelfwise.llm.language_id import UNDETERMINED, identify_languages
 from shelfwise.llm.line_dedup import dedup_lines
 from shelfwise.llm.mixing import first_words, mix_sources, word_count
 from shelfwise.llm.simhash import near_duplicates
-from shelfwise.llm.tables import stored
+from shelfwise.llm.tables import packed, stored
 from shelfwise.session import source_table
 
 
@@ -43,10 +43,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, null coming last.
+
+    Ids may be missing or repeated, so rows are told apart by a number of their own.
+    """
+    rows = stored(packed(docs, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicates(rows.select("row", "document.text"), "row").select(F.col("doc_id").alias("row"), "component_id")
+    doc_id = F.col("document.doc_id")
+    kept = (rows.select("row", F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row").alias("place"))
+            .join(groups, "row").groupBy("component_id").agg(F.min("place").alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -169,6 +169,15 @@ def test_neighbours_equal_those_of_all_distances(spark):
     assert nearest_neighbours(df.limit(0), df).count() == nearest_neighbours(df, df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    r = random.Random(8)
+    a, b, c, d, e = (" ".join(str(r.random()) for _ in range(50)) for _ in range(5))
+    rows = [(5, a), (5, a), (3, a), (None, a), (None, b), (None, b), (None, c), (7, d), (7, e), (7, e)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, a), (None, b), (None, c), (7, d), (7, e)]))
+
+
 def test_pipeline_keeps_columns_and_applies_every_stage(spark, docs, repeated, tmp_path):
     for table in (docs, repeated, docs.limit(0)):
         step = table
