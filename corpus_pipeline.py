@@ -27,9 +27,10 @@ def with_text(columns: list[str], text: str) -> list:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose text is in a language; the others hold no letters at all.
 
-    The predicted language fills in where a document has none.
+    The predicted language fills in where a document has none; it stays null if
+    there are no languages to learn from.
     """
-    found = identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED)
+    found = identify_languages(docs).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
     return found.select(*(F.coalesce(F.col("document").getField(c), "lang_pred").alias(c) if c == "lang"
                           else F.col("document").getField(c).alias(c) for c in docs.columns))
 

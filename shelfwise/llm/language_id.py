@@ -77,14 +77,17 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return LanguageModel(languages, np.log(docs / max(docs.sum(), 1)), log_prob.astype(np.float32))
 
 
-def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
+def predict(model: LanguageModel, text: str | None) -> tuple[str | None, float]:
     """Most probable language and its posterior probability.
 
-    A text that is null or has no letter, or a model without languages, gives
-    ``("und", 0.0)``.  Equal probabilities go to the first language by name.
+    A text that is null or has no letter gives ``("und", 0.0)``; for any other, a
+    model without languages gives ``(None, 0.0)``.  Equal probabilities go to the
+    first language by name.
     """
-    if not model.languages or text is None or not any(map(str.isalpha, text)):
+    if text is None or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
+    if not model.languages:
+        return None, 0.0
     logs = model.log_prior.copy()
     for buckets in gram_buckets(text):
         logs += model.log_prob.take(buckets, axis=0).sum(axis=0, dtype=np.float64)
@@ -111,7 +114,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The model learns from at most ``sample_rows`` documents that have a language
     and are not held out; ids and given languages never enter a prediction.  An
-    empty table gives an empty result; repeated rows get equal predictions.
+    empty table gives an empty result; repeated rows get equal predictions.  If no
+    document has a language to learn from, texts with letters get null.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~held_out(F.col(id_col)))
     model = train_language_model(bounded_sample(known, id_col, sample_rows), text_col, lang_col)

@@ -178,6 +178,12 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, a), (None, b), (None, c), (7, d), (7, e)]))
 
 
+def test_texts_with_letters_stay_without_known_languages(spark, docs, texts):
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unknown, "").select("doc_id", "lang").collect()
+    assert sorted(kept) == [(i, None) for i, t in texts if any(map(str.isalpha, t or ""))]
+
+
 def test_pipeline_keeps_columns_and_applies_every_stage(spark, docs, repeated, tmp_path):
     for table in (docs, repeated, docs.limit(0)):
         step = table
