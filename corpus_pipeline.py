@@ -18,6 +18,8 @@ from shelfwise.llm.simhash import near_duplicates
 from shelfwise.llm.tables import packed, stored
 from shelfwise.session import source_table
 
+SHARD_LEVELS = 6  # the mix has 2 ** SHARD_LEVELS shards
+
 
 def with_text(columns: list[str], text: str) -> list:
     """The columns of the packed document, the text replaced by the column ``text``."""
@@ -57,12 +59,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; the last of a source may be cut."""
-    taken = (mix_sources(docs, word_count(F.col("text")))
+    """Documents as often as the mix takes them; the last of a source may be cut.
+
+    Each partition is a shard of the mix, in the shard's random order.
+    """
+    taken = (mix_sources(docs, word_count(F.col("text")), shard_levels=SHARD_LEVELS)
              .select("document", "size", F.explode("copies").alias("copy"))
              .withColumn("part", F.when(F.col("copy.words") == F.col("size"), F.col("document.text"))
                          .otherwise(first_words(F.col("document.text"), F.col("copy.words")))))
-    return taken.select(*with_text(docs.columns, "part"))
+    return (taken.select(F.struct(*with_text(docs.columns, "part")).alias("document"), "copy.shard", "copy.place")
+            .repartitionById(1 << SHARD_LEVELS, "shard").sortWithinPartitions("place").select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

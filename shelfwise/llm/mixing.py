@@ -152,7 +152,7 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
     copies = F.expr("""
         transform(filter(sequence(0L, passes), k -> size > 0 and (k < passes or part > 0)), k -> named_struct(
           'shard', size(filter(bounds, b -> b <= k * n_docs + n)),
-          'place', xxhash64(k, order), 'words', if(k < passes, size, part)))""")
+          'place', xxhash64(k, order, n), 'words', if(k < passes, size, part)))""")
     # Documents without words come last, so that the others are numbered without gaps.
     ordered = in_random_order(rows.where(full), seed).unionByName(
         rows.where(~full).withColumns({"order": F.lit(0).cast("long"), "n": F.lit(0).cast("long"), "words": F.lit(0).cast("long")}))
@@ -168,7 +168,9 @@ def first_words(text: Column, words: Column) -> Column:
 
 
 def mixing_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words that a mix of all sources by weight takes from every document."""
+    """Words that a mix of all sources by weight takes from every document, and the shards its copies go to."""
     docs = source_table(spark, source_dir, "documents")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "word-counts")
-    return mix_sources(sizes, F.col("size")).select("document.doc_id", "size", "source_size", "target", "taken")
+    dealt = F.aggregate("copies", F.lit(0).cast("long"), lambda words, copy: words + copy["words"])
+    return mix_sources(sizes, F.col("size")).select(
+        "document.doc_id", "size", "source_size", "target", dealt.alias("taken"), F.col("copies.shard").alias("shards"))

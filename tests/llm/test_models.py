@@ -1,5 +1,7 @@
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfwise.llm.bpe import default_vocabulary, load_vocabulary, merge_words, tokenize
 from shelfwise.llm.language_id import identify_languages, language_id_job
-from shelfwise.llm.mixing import first_words, mix_sources, source_targets, word_count
+from shelfwise.llm.mixing import first_words, mix_sources, mixing_job, source_targets, word_count
 from shelfwise.llm.nearest import nearest_neighbours
 from shelfwise.llm.quality import quality_job, score_quality
 from shelfwise.llm.secrets import find_secrets, written
@@ -120,6 +122,18 @@ def test_the_mix_takes_the_target_of_every_source(docs, repeated):
     assert mix_sources(docs.limit(0), size).count() == 0
 
 
+def test_the_mix_is_written_by_shard_in_random_order(spark, medium):
+    df = spark.range(4000).selectExpr("id as doc_id", "'a b c' as text", "concat('s', id % 4) as source")
+    mixed = corpus_pipeline.mix_by_source(spark, df, "").withColumn("part", F.spark_partition_id()).collect()
+    sizes = Counter(r["part"] for r in mixed)
+    assert len(sizes) == 64 and max(sizes.values()) - min(sizes.values()) <= 1
+    neighbours = list(pairwise(mixed))
+    assert sum(a["source"] == b["source"] for a, b in neighbours) < 0.5 * len(mixed)
+    assert sum(a["doc_id"] == b["doc_id"] for a, b in neighbours) < 0.01 * len(mixed)
+    rows = mixing_job(spark, medium).select("taken", "size", "shards").collect()
+    assert all((r["taken"] > 0) == (len(r["shards"]) > 0) and r["taken"] <= r["size"] * len(r["shards"]) for r in rows)
+
+
 def test_first_words_of_a_long_text(spark):
     df = spark.createDataFrame([(" a\t b  c ", 2), ("w " * 50_000, 40_000)], "text string, n bigint")
     found = [r[0] for r in df.select(first_words(F.col("text"), F.col("n"))).collect()]
