@@ -17,7 +17,7 @@ from shelfwise.llm.tables import packed, stored
 from shelfwise.session import source_table
 
 WEIGHTS = (5, 2, 1)
-BINS = 1024  # parts of a source that are put in order separately
+BIN_BITS = 10  # a source is put in order in 2 ** BIN_BITS parts
 
 
 def word_count(text: Column) -> Column:
@@ -101,26 +101,76 @@ def splitting_tree(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
             .groupBy(F.col("sources").alias("source")).agg(F.sort_array(F.collect_list("upto")).alias("bounds")))
 
 
-def in_random_order(docs: DataFrame, seed: int) -> DataFrame:
-    """Add to every row how many documents and words of its source come before it.
+def in_random_order(docs: DataFrame) -> DataFrame:
+    """Add to every row how many rows and words of its source come before it in the order of ``order``.
 
-    A source is dealt to bins by a hash of the id, so that a large source is
-    sorted by many tasks; sums over the bins join the parts.
+    ``tied`` tells that a row before it has the same ``order``.  A source is dealt to
+    bins by ranges of ``order``, so that a large source is sorted by many tasks; sums over the
+    bins join the parts.
     """
-    hashed = docs.withColumn("order", F.xxhash64(F.lit(seed), "id")).withColumn("bin", F.pmod("order", F.lit(BINS)))
+    binned = docs.withColumn("bin", F.shiftright("order", 64 - BIN_BITS))
     before = W.partitionBy("source").orderBy("bin").rowsBetween(W.unboundedPreceding, -1)
-    bins = (hashed.groupBy("source", "bin").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    bins = (binned.groupBy("source", "bin").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
             .select(F.col("source").alias("bin_source"), F.col("bin").alias("bin_no"),
                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
                     F.coalesce(F.sum("words").over(before), F.lit(0)).alias("words_before")))
-    within = W.partitionBy("source", "bin").orderBy("order", "id", "size").rowsBetween(W.unboundedPreceding, -1)
-    return (hashed.withColumn("n", F.count("*").over(within))
-            .withColumn("words", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    within = W.partitionBy("source", "bin").orderBy("order", "size")
+    earlier = within.rowsBetween(W.unboundedPreceding, -1)
+    return (binned.withColumn("n", F.count("*").over(earlier))
+            .withColumn("words", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+            .withColumn("tied", F.coalesce(F.lag("order").over(within) == F.col("order"), F.lit(False)))
             .join(bins, F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_no")))
             .withColumn("n", F.col("n") + F.col("n_before")).withColumn("words", F.col("words") + F.col("words_before"))
             .drop("bin", "bin_source", "bin_no", "n_before", "words_before"))
 
 
+def mixing_plan(docs: DataFrame, weights: tuple[int, ...], most: int, shard_levels: int, seed: int) -> DataFrame:
+    """One row for each source (``name``): what the mix takes of it, and where each shard begins.
+
+    ``docs`` has ``source``, ``order`` and ``size``.  The mix takes a source's documents ``passes``
+    times, and in one more pass those with an order before ``last``; documents at ``last``
+    give ``last_words`` words each.  ``starts`` holds the pass and order at which the shards after the first begin.
+    """
+    docs = stored(docs, "document-sizes")
+    full = docs.where("size > 0")
+    sources = source_targets(docs.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count(F.when(F.col("size") > 0, 1)).alias("n_docs")), weights, most)
+    target = F.round("target").cast("long")
+    sources = stored(sources.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(target / F.col("source_size")))
+                                        .otherwise(0).cast("long"))
+                     .withColumn("rest", target - F.col("passes") * F.col("source_size"))
+                     .withColumnRenamed("source", "name"), "source-targets")
+    ordered = stored(in_random_order(full), "random-order")
+
+    def of_source(name: str) -> Column:
+        return F.col("source").eqNullSafe(F.col(name))
+
+    last = (ordered.join(sources.select("name", "rest"), of_source("name")).where("words < rest")
+            .groupBy("name", "rest").agg(F.max("order").alias("last")))
+    last = (ordered.join(last, of_source("name") & (F.col("order") == F.col("last"))).groupBy("name", "last", "rest")
+            .agg(F.count("*").alias("alike"), F.min("n").alias("n_before"), F.min("words").alias("words_before"))
+            .withColumn("last_words", F.expr("(rest - words_before) div alike"))
+            .select(F.col("name").alias("last_name"), "last", "last_words",
+                    (F.col("n_before") + F.when(F.col("last_words") > 0, F.col("alike")).otherwise(0)).alias("n_rest")))
+    plan = stored(sources.join(last, F.col("name").eqNullSafe(F.col("last_name")), "left").drop("last_name", "rest"), "mixing-amounts")
+
+    tree = splitting_tree(plan.where("source_size > 0").select(
+        F.col("name").alias("source"), (F.col("passes") * F.col("n_docs") + F.coalesce("n_rest", F.lit(0))).alias("quota")), shard_levels, seed)
+    starts = (plan.select("name", "n_docs").join(tree, of_source("name")).select("name", "n_docs", F.explode(F.slice("bounds", 1, (1 << shard_levels) - 1)).alias("at"))
+              .selectExpr("name", "at div n_docs AS pass", "at % n_docs AS start"))
+    starts = (ordered.join(starts, of_source("name") & (F.col("n") == F.col("start")))
+              .groupBy("name").agg(F.collect_list(F.struct("pass", "order", "tied")).alias("starts")).withColumnRenamed("name", "start_name"))
+    return stored(plan.join(starts, F.col("name").eqNullSafe(F.col("start_name")), "left").drop("start_name"), "mixing-plan")
+
+
+# Shard of a document's copy in pass k: the shards that begin before it.  Rows that can't be told
+# apart may lie on both sides of a beginning, and are dealt evenly to the shards that share them.
+SHARD = """
+size(filter(starts, s -> s.pass < k or (s.pass = k and (s.order < order or (s.order = order and not s.tied)))))
++ pmod(row, 1 + size(filter(starts, s -> s.pass = k and s.order = order and s.tied)))
+"""
+
+
 def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source",
                 weights: tuple[int, ...] = WEIGHTS, most: int = 3, shard_levels: int = 6, seed: int = 7) -> DataFrame:
     """Mix ``docs`` so that the sources' words meet their targets.
@@ -130,33 +180,24 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
     for each copy its ``shard``, its ``place`` in the shard's random order and its
     ``words`` (all, but for the one document of a source that is cut).  A null
     source is a source of its own.  Documents without words are never needed and
-    have no copy.  The same input and seed give the same mix.
+    have no copy.  Rows with the same id and size are alike: if the mix needs only a
+    part of them, each gives the same number of words.  The same input and seed
+    give the same mix.
+
+    The documents themselves are read once more and not shuffled: what the mix takes of
+    them follows from the plan of their source.
     """
+    order = F.xxhash64(F.lit(seed), "id")
     rows = packed(docs, F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
-    slim = stored(rows.select("id", "source", "size"), "document-sizes")
-    sources = source_targets(slim.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count(F.when(F.col("size") > 0, 1)).alias("n_docs")), weights, most)
-    words = F.round("target").cast("long")
-    sources = stored(sources.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size")))
-                                        .otherwise(0).cast("long"))
-                     .withColumn("rest", words - F.col("passes") * F.col("source_size"))
-                     .withColumnRenamed("source", "name"), "source-targets")
-    same = F.col("source").eqNullSafe(F.col("name"))
-    needed = (F.col("size") > 0) & (F.col("words") < F.col("rest"))
-    full = F.col("size") > 0
-    quotas = (in_random_order(slim.where(full), seed).join(sources, same).groupBy("source")
-              .agg((F.max("passes") * F.max("n_docs") + F.count(F.when(needed, 1))).alias("quota")))
-    plan = stored(sources.join(splitting_tree(quotas, shard_levels, seed).withColumnRenamed("source", "quota_source"),
-                               F.col("name").eqNullSafe(F.col("quota_source")), "left").drop("quota_source"), "mixing-plan")
-    part = F.when(needed, F.least(F.col("size"), F.col("rest") - F.col("words"))).otherwise(0)
-    copies = F.expr("""
+    plan = mixing_plan(rows.select("source", order.alias("order"), "size"), weights, most, shard_levels, seed)
+    part = (F.when((F.col("size") == 0) | F.col("last").isNull() | (F.col("order") > F.col("last")), 0)
+            .when(F.col("order") < F.col("last"), F.col("size")).otherwise(F.least("size", "last_words")))
+    copies = F.expr(f"""
         transform(filter(sequence(0L, passes), k -> size > 0 and (k < passes or part > 0)), k -> named_struct(
-          'shard', size(filter(bounds, b -> b <= k * n_docs + n)),
-          'place', xxhash64(k, order, n), 'words', if(k < passes, size, part)))""")
-    # Documents without words come last, so that the others are numbered without gaps.
-    ordered = in_random_order(rows.where(full), seed).unionByName(
-        rows.where(~full).withColumns({"order": F.lit(0).cast("long"), "n": F.lit(0).cast("long"), "words": F.lit(0).cast("long")}))
-    return (ordered.join(plan, same).withColumn("part", part).withColumn("copies", copies)
+          'shard', cast({SHARD} as int), 'place', xxhash64(k, order, size), 'words', if(k < passes, size, part)))""")
+    return (rows.withColumn("order", order).withColumn("row", F.xxhash64(F.monotonically_increasing_id()))
+            .join(plan.withColumn("starts", F.coalesce("starts", F.expr("array()"))), F.col("source").eqNullSafe(F.col("name")))
+            .withColumn("part", part).withColumn("copies", copies)
             .select("document", "size", "source_size", "target",
                     (F.col("passes") * F.col("size") + F.col("part")).alias("taken"), "copies"))
 

@@ -118,7 +118,10 @@ def test_the_mix_takes_the_target_of_every_source(docs, repeated):
     assert len(shards) == 8 and max(shards) - min(shards) <= 1
     again = mix_sources(docs.repartition(5), size, shard_levels=3)
     assert sorted(map(str, again.select("document.doc_id", "copies").collect())) == sorted(map(str, rows.select("document.doc_id", "copies").collect()))
-    assert mix_sources(repeated, size).count() == repeated.count()
+    rows = mix_sources(repeated, size, shard_levels=3).withColumn("source", F.col("document.source"))
+    assert rows.count() == repeated.count() and rows.where("taken > 3 * size").count() == 0
+    for r in rows.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r["taken"] - r["target"]) <= 2
     assert mix_sources(docs.limit(0), size).count() == 0
 
 
@@ -134,6 +137,13 @@ def test_the_mix_is_written_by_shard_in_random_order(spark, medium):
     assert all((r["taken"] > 0) == (len(r["shards"]) > 0) and r["taken"] <= r["size"] * len(r["shards"]) for r in rows)
 
 
+def test_rows_that_are_alike_are_dealt_to_all_shards(spark):
+    df = spark.range(4000).selectExpr("cast(null as bigint) as doc_id", "'a b c' as text", "'s' as source")
+    rows = mix_sources(df, word_count(F.col("text")), shard_levels=3)
+    shards = [r["count"] for r in rows.select(F.explode("copies.shard").alias("s")).groupBy("s").count().collect()]
+    assert len(shards) == 8 and min(shards) > 350 and rows.agg(F.sum("taken")).first()[0] == 12_000
+
+
 def test_first_words_of_a_long_text(spark):
     df = spark.createDataFrame([(" a\t b  c ", 2), ("w " * 50_000, 40_000)], "text string, n bigint")
     found = [r[0] for r in df.select(first_words(F.col("text"), F.col("n"))).collect()]
