@@ -4,9 +4,9 @@ Words are assigned to classes by exchange: each word moves to the class where th
 class bigrams explain the training text best.  A text's probability is the product of
 word probabilities, each weighed by how likely the word's class follows the one before it.
 
-Only the most frequent words, a fixed number, have a class of their own choice; all
-other words, unseen ones included, form one class.  Every word keeps the probability
-that its own count gives, however many words there are.
+Only the most frequent words, a fixed number, choose their class; all other words, unseen
+ones included, form one class.  Every word keeps the probability that its own count gives,
+however many words there are: a fixed number of counts is broadcast, others are joined.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Numbers(dict):
 
 @dataclass
 class ClassModel:
-    """Word numbers, ``log_prob`` by number, class by number, and ``gain`` by class and following class."""
+    """Word numbers, ``log_prob`` and class by number, and ``gain`` by class and following class."""
 
     numbers: Numbers
     log_prob: np.ndarray
@@ -79,13 +79,14 @@ def number_texts(texts: pa.Array, numbers: Numbers) -> Iterator[tuple[list[bytes
         yield [], np.array([STOP])
 
 
-def word_contexts(texts: DataFrame, numbers: Numbers) -> DataFrame:
-    """For each word number, how often each other one follows it (side 0) and precedes it (side 1)."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(numbers), len(numbers) + 2
+def word_contexts(texts: DataFrame, numbers: Numbers, size: int) -> DataFrame:
+    """For each word number under ``size``, how often each other one follows it (side 0) and precedes it (side 1)."""
+    shared = texts.sparkSession.sparkContext.broadcast(numbers)
 
     def count_pairs(batches):
         def rows(parts):
             sequence = np.concatenate(parts)
+            sequence[sequence >= size] = REST
             pairs, n = np.unique(sequence[:-1] * size + sequence[1:], return_counts=True)
             return pa.RecordBatch.from_pydict({"a": pa.array(pairs // size, pa.int32()), "b": pa.array(pairs % size, pa.int32()),
                                                "n": pa.array(n, pa.int64())})
@@ -184,25 +185,27 @@ def exchange(contexts: DataFrame, n_words: int, n_classes: int = CLASSES) -> tup
     return classes, table
 
 
-def train_class_model(texts: DataFrame, counts: DataFrame, tokens: int, distinct: int, dictionary: int) -> ClassModel:
-    """Learn classes for the ``dictionary`` most frequent words of ``texts``, whose word counts are ``counts``."""
+def train_class_model(texts: DataFrame, counts: DataFrame, tokens: int, distinct: int, dictionary: int, classed: int) -> ClassModel:
+    """Number the ``dictionary`` most frequent words of ``texts`` and learn classes for the first ``classed`` of them."""
     frequent = (counts.where((F.col("word") != F.lit(END)) & (F.length("word") <= LONGEST))
                 .orderBy(F.desc("n"), "word").limit(dictionary).toArrow())
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
     words = frequent["word"].to_pylist()
     numbers = Numbers(zip(words, range(2, len(words) + 2), strict=True))
-    classes, table = exchange(word_contexts(texts, numbers), len(words))
+    classed = min(classed, len(words))
+    classes, table = exchange(word_contexts(texts, numbers, classed + 2), classed)
+    classes = np.append(classes, np.full(len(words) - classed, REST))
 
     prob = (np.append([0, ends], frequent["n"].to_numpy()) + 0.5) / (tokens + 0.5 * (distinct + 1))
-    share = np.bincount(classes[1:], prob[1:], CLASSES)
-    share[REST] = max(1 - share.sum(), 0.0)
+    share = np.bincount(classes, prob, CLASSES)
+    share[REST] = max(1 - share[STOP:].sum(), 0.0)
     share = np.maximum(share, 1e-300)
     # How much likelier a class is after another one than anywhere; unseen pairs of classes count as unrelated.
     likelier = (table / share + 1) / (table.sum(axis=1, keepdims=True) + 1)
     return ClassModel(numbers, np.log10(prob), classes, np.log10(1 - TRUST + TRUST * likelier))
 
 
-def score_texts(docs: DataFrame, learn: Column, dictionary: int = 16_384, text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, dictionary: int = 131_072, classed: int = 16_384, text_col: str = "text") -> DataFrame:
     """Log-probability of every text under a class-based model of the texts where ``learn`` is true.
 
     Words are parted by ASCII white space, A-Z lower-cased, and an end token follows.
@@ -215,7 +218,7 @@ def score_texts(docs: DataFrame, learn: Column, dictionary: int = 16_384, text_c
     texts = docs.where(learn).select(F.col(text_col).cast("binary").alias("text"))
     counts = stored(texts.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast(train_class_model(texts, counts, tokens, distinct, dictionary))
+    shared = spark.sparkContext.broadcast(train_class_model(texts, counts, tokens, distinct, dictionary, classed))
 
     def score(texts: pa.Array) -> pa.Array:
         model = shared.value

@@ -64,7 +64,7 @@ def test_scores_of_texts(table):
     words = [re.findall(r"[^\x20\x09-\x0D]+", lower(r.text)) + [""] for r in rows]
     count = Counter(w for r, found in zip(rows, words, strict=True) if r.doc_id is None or r.doc_id % 5 != 1 for w in found)
     n, v = sum(count.values()), len(count)
-    scored = score_texts(table, learn, dictionary=30).collect()
+    scored = score_texts(table, learn, dictionary=30, classed=20).collect()
     expected = sorted((r.doc_id or -1, len(found), sum(count[w] > 0 for w in found), n,
                        round(sum(math.log10((count[w] + 0.5) / (n + 0.5 * (v + 1))) for w in found), 4)) for r, found in zip(rows, words, strict=True))
     assert sorted((r.document.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in scored) == expected
