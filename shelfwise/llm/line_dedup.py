@@ -8,9 +8,9 @@ filter travel on, as digests, to be counted exactly.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,16 +132,20 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int,
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
 
-def without_lines(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, dropped in zip(texts, keys, strict=True):
-        lines = (text or b"").split(b"\n")
-        kept = lines
-        if dropped is not None and len(dropped):
-            dropped = set(dropped)
-            kept = [x for x in lines if digest(line_key(x)) not in dropped]
-        rows.append((b"\n".join(kept).decode("utf-8", "replace"), len(lines), len(lines) - len(kept)))
-    return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+def without_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For each text and the line keys to drop from it: ``text``, ``n_lines``, ``n_dropped``."""
+    for texts, keys in batches:
+        # Results leave in small parts, so that a large batch is held only once.
+        for start in range(0, len(texts), 500):
+            rows = []
+            for text, dropped in zip(texts.slice(start, 500), keys.slice(start, 500), strict=True):
+                lines = (text.as_py() or b"").split(b"\n")
+                dropped = set(dropped.as_py() or ())
+                kept = [x for x in lines if digest(line_key(x)) not in dropped] if dropped else lines
+                rows.append((b"\n".join(kept).decode("utf-8", "replace"), len(lines), len(lines) - len(kept)))
+            text, n_lines, n_dropped = zip(*rows, strict=True)
+            yield pa.StructArray.from_arrays([pa.array(text, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
+                                             ["text", "n_lines", "n_dropped"])
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -155,7 +159,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id keep all their lines and count for no key.
     """
     drops = repeated_lines(docs, id_col, text_col, min_chars, min_docs)
-    strip = F.pandas_udf(without_lines, "text string, n_lines long, n_dropped long")
+    strip = F.arrow_udf(without_lines, "text string, n_lines long, n_dropped long")
     rows = packed(docs, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("raw"))
     return (rows.join(drops, "doc_id", "left")
             .select("document", strip("raw", "keys").alias("kept")).select("document", "kept.*"))
