@@ -113,6 +113,27 @@ def validity_intervals(df: DataFrame, key: str, version: str = VERSION_COLUMN) -
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 
+def version_as_of(moments: DataFrame, versions: DataFrame, key: str, at: str, version: str = VERSION_COLUMN) -> DataFrame:
+    """For each distinct ``(key, at)`` of ``moments``, the key's greatest version not after it.
+
+    Returns ``key``, ``at`` and ``as_of``, null where no version is that early.  Moments and
+    versions are merged in time order within each (key, day); the last version of earlier
+    days comes from one row per (key, day).  So no moment meets more than one version,
+    and the moments of a hot key spread over as many tasks as it has days.
+    """
+    day = F.date_trunc("day", "_at")
+    points = (versions.select(key, F.col(version).alias("_at"), F.col(version).alias("_version"))
+              .unionByName(moments.select(key, F.col(at).alias("_at"), F.lit(None).cast("timestamp_ntz").alias("_version")))
+              .where(F.col(key).isNotNull() & F.col("_at").isNotNull())
+              .groupBy(key, "_at").agg(F.max("_version").alias("_version")).withColumn("_day", day))
+    today = Window.partitionBy(key, "_day").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (points.groupBy(key, "_day").agg(F.max("_version").alias("_last"))
+            .withColumn("_before", F.max("_last").over(earlier)).drop("_last"))
+    return (points.withColumn("_today", F.max("_version").over(today)).join(days, [key, "_day"])
+            .select(key, F.col("_at").alias(at), F.coalesce("_today", "_before").alias("as_of")))
+
+
 def late_arrivals(rows: DataFrame, files: DataFrame, key: str,
                   version: str = VERSION_COLUMN) -> DataFrame:
     """Rows older than a version of the same key that landed in an earlier file.

@@ -10,15 +10,17 @@ the cut.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.filters import filter_above, filter_open_interval
 from shelfwise.operators.quality import check_not_empty, quality_report, row_counts
-from shelfwise.operators.ranking import Dimension, join_leaderboards, leaderboard
-from shelfwise.plans.transforms import processed, processed_for_keys, processed_reviews_since
-from shelfwise.schemas import AUTHOR_MART_COLUMNS, BOOK_MART_COLUMNS, VERSION_COLUMN
+from shelfwise.operators.ranking import Dimension, join_leaderboards, leaderboard, order_by_metric
+from shelfwise.operators.versions import row_digest, version_as_of
+from shelfwise.plans.transforms import processed, processed_for_keys, processed_reviews_since, read_versions
+from shelfwise.schemas import AUTHOR_MART_COLUMNS, BOOK_MART_COLUMNS, SPECS, VERSION_COLUMN
 from shelfwise.session import run_dir, tables_root
 from shelfwise.sources.tables import Warehouse
 
@@ -111,7 +113,6 @@ def monthly_top_authors(reviews: DataFrame, authors: DataFrame, k: int = TOP_K)
     per (month, author); the top k per month come from a row-number window
     that Spark limits map side before the shuffle.
     """
-    from pyspark.sql import Window
     month_start = F.date_trunc("month", F.col(VERSION_COLUMN))
     facts = (reviews.where(F.col(VERSION_COLUMN).isNotNull()
                            & (F.col(VERSION_COLUMN) != month_start))
@@ -145,32 +146,33 @@ MART_ORDER = ("popular_authors_review_count", "popular_authors_average_rating",
               "popular_books_review_count", "popular_books_average_rating", "best_books")
 
 
-def refresh_marts(warehouse: Warehouse, marts: Warehouse, start=WINDOW_START, end=WINDOW_END,
+def refresh_marts(tables: Warehouse | dict[str, DataFrame], marts: Warehouse, start=WINDOW_START, end=WINDOW_END,
                   mode: str = "overwrite", k: int = TOP_K) -> DataFrame:
     """Gate the warehouse, build and write the six marts, gate the four lists.
 
-    Raises ``EmptyTableError`` naming the first empty warehouse table (authors,
-    reviews, books, users, those present) or the first empty top-k list.  The
+    ``tables`` is the warehouse, or its tables by name.  Raises ``EmptyTableError``
+    naming the first empty warehouse table (authors, reviews, books, and users where
+    there is such a table) or the first empty top-k list; a missing table counts as
+    empty.  Book lists are stored with their lowest metric first.  The
     two intersections come from the lists written in this run (read back), so
     they never see stale or missing lists and the lists are not recomputed.
     ``mode`` is ``overwrite`` (a rerun gives the same marts) or ``append``.
     Returns ``(mart, row_count)`` per mart.
     """
-    present = [n for n in ("authors", "reviews", "books", "users") if warehouse.exists(n)]
-    check_not_empty(quality_report({n: warehouse.read(n) for n in present}))
-    reviews = warehouse.read("reviews")
-    authors = warehouse.read("authors")
-    books = warehouse.read("books")
+    if isinstance(tables, Warehouse):
+        tables = {n: tables.read_or_empty(n, SPECS[n].schema) for n in SPECS if n != "users" or tables.exists(n)}
+    check_not_empty(quality_report(tables))
+    reviews, authors, books = tables["reviews"], tables["authors"], tables["books"]
     write = marts.replace if mode == "overwrite" else marts.append
     builders = {
         "popular_authors_review_count": lambda: popular_authors_review_count(
             reviews, authors, start, end, k),
         "popular_authors_average_rating": lambda: popular_authors_average_rating(
             reviews, authors, start, end, k),
-        "popular_books_review_count": lambda: popular_books_review_count(
-            reviews, books, start, end, k),
-        "popular_books_average_rating": lambda: popular_books_average_rating(
-            reviews, books, start, end, k),
+        "popular_books_review_count": lambda: order_by_metric(popular_books_review_count(
+            reviews, books, start, end, k), "review_count", "book_id"),
+        "popular_books_average_rating": lambda: order_by_metric(popular_books_average_rating(
+            reviews, books, start, end, k), "average_reviews_rating", "book_id"),
     }
     run_lists = {}
     for name, build in builders.items():
@@ -279,6 +281,50 @@ def join_books_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
                               processed(spark, source_dir, "authors"))
 
 
+def reviews_with_catalogue(reviews: DataFrame, book_versions: DataFrame) -> DataFrame:
+    """Each review with its book's catalogue entry as it stood when the review was created.
+
+    Entries tied on their time each give a row, but for exact copies.  A review without
+    an entry that early has null entry columns.
+    """
+    entries = (book_versions.where(F.col("book_id").isNotNull() & F.col(VERSION_COLUMN).isNotNull())
+               .select("book_id", F.col(VERSION_COLUMN).alias("catalogue_at"), "title", "authors",
+                       F.col("average_rating").alias("catalogue_rating"),
+                       row_digest([c for c in book_versions.columns if c != "file_id"]).alias("_row")).distinct().drop("_row"))
+    reviewed = reviews.select("review_id", "book_id", "review_rating", F.col(VERSION_COLUMN).alias("reviewed_at"))
+    valid = version_as_of(reviewed, entries, "book_id", "reviewed_at", "catalogue_at").withColumnRenamed("as_of", "catalogue_at")
+    return (reviewed.join(valid, ["book_id", "reviewed_at"], "left").join(entries, ["book_id", "catalogue_at"], "left")
+            .select("review_id", "book_id", "review_rating", "reviewed_at", "catalogue_at", "title", "authors", "catalogue_rating"))
+
+
+def reviews_with_catalogue_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed reviews paired with the catalogue entries valid at their creation."""
+    return reviews_with_catalogue(processed(spark, source_dir, "reviews"), read_versions(spark, source_dir, "books"))
+
+
+def ordered_book_lists(lists: dict[str, tuple[DataFrame, str]], marts: Warehouse) -> DataFrame:
+    """Store book lists with their lowest metric first and return them with positions.
+
+    ``lists`` gives each list and its metric by name.  Repeated rows of one book share a position.
+    """
+    parts = []
+    for name, (rows, metric) in lists.items():
+        marts.replace(name, order_by_metric(rows, metric, "book_id"))
+        place = Window.partitionBy("mart").orderBy(F.asc_nulls_last("metric"), F.asc_nulls_last("book_id"))
+        parts.append(marts.read(name).select(F.lit(name).alias("mart"), "book_id", "title", F.col(metric).cast("double").alias("metric"))
+                     .select("mart", F.rank().over(place).alias("position"), "book_id", "title", "metric"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def ordered_book_lists_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both top-ten book lists in ascending order and return them with positions."""
+    reviews, books = processed_reviews_since(spark, source_dir, WINDOW_START), processed_for_keys(spark, source_dir, "books")
+    return ordered_book_lists({
+        "popular_books_review_count": (popular_books_review_count(reviews, books), "review_count"),
+        "popular_books_average_rating": (popular_books_average_rating(reviews, books), "average_reviews_rating"),
+    }, Warehouse(spark, f"{tables_root(spark, 'ordered_book_lists')}/marts"))
+
+
 def _load_warehouse_from_sources(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
     warehouse = Warehouse(spark, f"{root}/warehouse")
     for entity in ("authors", "reviews", "books"):
@@ -424,3 +470,22 @@ MONTHLY_TOP_AUTHORS_BACKFILL_SQL = _monthly_sql()
 
 MART_APPEND_RERUN_SQL = (f"SELECT * FROM ({POPULAR_AUTHORS_REVIEW_COUNT_SQL}) "
                          f"UNION ALL SELECT * FROM ({POPULAR_AUTHORS_REVIEW_COUNT_SQL})")
+
+ORDERED_BOOK_LISTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, rank() OVER (ORDER BY {metric} ASC NULLS LAST, book_id ASC NULLS LAST)::INTEGER AS position, "
+    f"book_id, title, {metric}::DOUBLE AS metric FROM ({sql})"
+    for name, metric, sql in (("popular_books_review_count", "review_count", POPULAR_BOOKS_REVIEW_COUNT_SQL),
+                              ("popular_books_average_rating", "average_reviews_rating", POPULAR_BOOKS_AVERAGE_RATING_SQL)))
+
+
+def _as_of_sql() -> str:
+    from shelfwise.plans.transforms import PROCESSED_REVIEWS_SQL
+    return ("WITH c AS (SELECT DISTINCT * EXCLUDE (file_id) FROM book_versions) "
+            "SELECT r.review_id, r.book_id, r.review_rating, r.record_create_timestamp AS reviewed_at, c.record_create_timestamp AS catalogue_at, "
+            "c.title, c.authors, c.average_rating AS catalogue_rating "
+            f"FROM (SELECT *, (SELECT max(record_create_timestamp) FROM c WHERE c.book_id = p.book_id "
+            f"AND c.record_create_timestamp <= p.record_create_timestamp) AS at FROM {PROCESSED_REVIEWS_SQL} p) r "
+            "LEFT JOIN c ON c.book_id = r.book_id AND c.record_create_timestamp = r.at")
+
+
+REVIEWS_WITH_CATALOGUE_AS_OF_SQL = _as_of_sql()
