@@ -69,6 +69,10 @@ class Warehouse:
         committed = [c for c in self._committed(name) if before is None or c[0] < before]
         return committed[-1] if committed else None
 
+    def versions(self, name: str) -> list[str]:
+        """Folders of all committed versions, oldest first."""
+        return [f"{self.root}/{name}/{folder}" for _, _, folder in self._committed(name)]
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
