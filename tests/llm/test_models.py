@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -178,6 +179,30 @@ def test_random_tokens_joined_to_a_name_or_a_path(spark):
     assert found == {i: f"random:{len(before)}:{len(before + secret)}" for i, (before, secret, _) in enumerate(cases)}
 
 
+NAMES = """garden summer market report user image button handler service river winter letter number window table paper
+    morning school kitchen travel account order customer message session project system update people history language""".split()
+
+
+def test_names_are_not_secrets_and_random_tokens_are(spark):
+    # All names and tokens here are made up for the test.
+    r = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    tokens = ["".join(r.choice(letters) for _ in range(24)) for _ in range(1000)]
+    names = {"".join(r.choice(NAMES).title() for _ in range(4)) + str(r.randint(0, 99)) for _ in range(1000)}
+    names |= {"_".join(r.choice(NAMES) for _ in range(4)) + f"_{r.randint(0, 99)}" for _ in range(500)}
+    df = spark.createDataFrame([(0, " ".join(tokens)), (1, " ".join(sorted(names)))], "doc_id int, text string")
+    found = dict(find_secrets(df).select("doc_id", F.size("spans")).collect())
+    assert found[0] >= 900 and found[1] < 0.05 * len(names), (found, len(names))
+
+
+def test_a_long_text_full_of_tokens_ends_soon(spark):
+    df = spark.range(1).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 8000), i -> concat(substr(base64(unhex(sha2(cast(i as string), 256))), 1, 39), '7')), ' ')").alias("text"))
+    start = time.monotonic()
+    assert find_secrets(df).select(F.size("spans")).first()[0] > 5_000
+    assert time.monotonic() - start < 60
+
+
 def test_neighbours_equal_those_of_all_distances(spark):
     r = np.random.default_rng(3)
     vectors = r.standard_normal((300, 12)).astype(np.float32)
