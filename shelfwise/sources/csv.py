@@ -11,6 +11,7 @@ Leading and trailing spaces are never trimmed.  Timestamps keep microseconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\u0000"
@@ -97,6 +98,27 @@ def csv_load_typed(spark: SparkSession, path: str, schema: T.StructType,
     return rows.select(*schema.fieldNames(), *(folders if header else []))
 
 
+def text_schema(schema: T.StructType) -> T.StructType:
+    """As many text columns as ``schema`` has, named by place; to be bound with ``bind_by_name``."""
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema))])
+
+
+def bind_by_name(rows: DataFrame, schema: T.StructType, file_column: str = "file_id") -> DataFrame:
+    """Give rows of headed CSV files, read as text with their header lines, their declared names and types.
+
+    Every file names its columns in an order of its own.  A file without the declared
+    columns and a value that isn't of its declared type fail the load.
+    """
+    values = F.array(*(F.col(f"_c{i}") for i in range(len(schema))))
+    is_header = F.array_sort(values) == F.array(*map(F.lit, sorted(schema.fieldNames())))
+    headers = rows.where(is_header).groupBy(file_column).agg(F.first(values).alias("_header"))
+    has_header = F.when(F.col("_header").isNull(), F.raise_error(F.lit(
+        f"a landed file doesn't have the columns {', '.join(schema.fieldNames())}"))).otherwise(F.lit(True))
+    others = [c for c in rows.columns if not c.startswith("_c")]
+    return rows.where(~is_header).join(headers, file_column, "left").where(has_header).select(
+        *(F.element_at(values, F.array_position("_header", f.name).cast("int")).cast(f.dataType).alias(f.name) for f in schema.fields), *others)
+
+
 def csv_scan_inferred(spark: SparkSession, path: str,
                       null_value: str | None = None) -> DataFrame:
     """Read headed CSV with column types inferred from the text."""

@@ -84,18 +84,20 @@ def read_landed_csv(spark: SparkSession, landing_path: str,
     hash of its path, carried by the listing and by every row read from the
     file (through the file source's ``_metadata.file_path``), so rows can be
     matched to the manifest without reading any file twice.  Fields follow
-    the landing convention: an empty field is null.  Quoted fields may span
-    lines, so each file is read by one task.
+    the landing convention: an empty field is null.  Columns are bound by name; a
+    missing column, or a value that isn't of its declared type, fails the load.
+    Quoted fields may span lines, so each file is read by one task.
     """
-    from shelfwise.sources.csv import reader_options
+    from shelfwise.sources.csv import bind_by_name, reader_options, text_schema
     allowed = ALLOWED_FILE_NAMES if allowed is None else allowed
     files = list_landing_zone(spark, landing_path)
     versions = {}
     for file_name, entity in allowed.items():
         spec = SPECS[entity]
-        versions[entity] = (
-            spark.read.schema(spec.landed_schema).options(**reader_options(None))
+        rows = (
+            spark.read.schema(text_schema(spec.landed_schema)).options(**reader_options(None)).option("header", "false").option("mode", "FAILFAST")
             .option("recursiveFileLookup", "true").option("pathGlobFilter", file_name)
             .csv(landing_path)
             .withColumn("file_id", F.xxhash64(F.col("_metadata.file_path"))))
+        versions[entity] = bind_by_name(rows, spec.landed_schema)
     return files.select("file_id", "path", "size_bytes", "modified_at"), versions
