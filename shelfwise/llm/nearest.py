@@ -8,19 +8,22 @@ computed from the original vectors.  Heaps merge the tiles' results.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import stored
 from shelfwise.session import source_table
 
 CANDIDATES = 4096  # vectors in a candidate block
 QUERIES = 1024     # vectors in a query block
+GROUP_BYTES = 1 << 26  # queries that are broadcast at once
 BLOCK = "dims int, ids binary, vectors binary"
 
 
@@ -55,6 +58,19 @@ def blocks(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.mapInArrow(pack, BLOCK)
 
 
+def block_groups(table: DataFrame) -> Iterator[list[Row]]:
+    """The blocks of a table in groups of about ``GROUP_BYTES``; the driver holds one group at a time."""
+    group, size = [], 0
+    for block in table.toLocalIterator():
+        group.append(block)
+        size += len(block["vectors"])
+        if size >= GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def quantise(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """8-bit vectors with their scale, their length, and the length of what rounding lost."""
     scale = np.abs(rows).max(axis=1) / 127
@@ -74,10 +90,16 @@ def nearest_in_tile(query_ids, queries, ids, rows, k: int):
     slack = a_lost[:, None] + b_lost + 1e-6 * (a_norm[:, None] + b_norm)
     own = query_ids[:, None] == ids
     upper = np.where(own, np.inf, about + slack)
-    limit = np.partition(upper, min(k, upper.shape[1]) - 1, axis=1)[:, min(k, upper.shape[1]) - 1]
+    # Rows that share an id fill one place only.
+    places = min(k * np.unique(ids, return_counts=True)[1].max(), upper.shape[1])
+    limit = np.partition(upper, places - 1, axis=1)[:, places - 1]
     q, r = np.nonzero((about - slack <= limit[:, None]) & ~own)
     exact = np.concatenate([np.empty(0), *(
         np.sqrt(((queries[q[i:i + 65536]] - rows[r[i:i + 65536]]) ** 2).sum(axis=1)) for i in range(0, len(q), 65536))])
+    order = np.lexsort((exact, ids[r], q))
+    q, r, exact = q[order], r[order], exact[order]
+    nearest = np.append(True, (np.diff(q) != 0) | (np.diff(ids[r]) != 0))[:len(q)]
+    q, r, exact = q[nearest], r[nearest], exact[nearest]
     order = np.lexsort((ids[r], exact, q))
     q, r, exact = q[order], r[order], exact[order]
     starts = np.searchsorted(q, q)
@@ -94,32 +116,44 @@ def nearest_neighbours(candidates: DataFrame, queries: DataFrame, k: int = 10,
     query's own id is left out, and so are rows without an id and vectors that are
     null, zero or not finite.  Vectors meet only vectors of their own length.
     Nothing is missed: bounds on the rounding error decide what is recomputed.
+    Rows that share an id are one candidate, or one query, as near as their nearest vector.
+
+    Queries are broadcast in groups of a fixed size, and the candidates are read once for each group.
     """
     def packed_vectors(df, size):
         rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
         return blocks(rows.where(F.col("id").isNotNull() & usable(F.col("vector"))), size)
 
-    def tiles(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["dims"] != row["query_dims"]:
-                    continue
-                query_ids, ids = (np.frombuffer(row[c], dtype="<i8") for c in ("query_ids", "ids"))
-                queries, rows = (np.frombuffer(row[c], dtype="<f8").reshape(-1, row["dims"]) for c in ("queries", "vectors"))
-                q, r, distance = nearest_in_tile(query_ids, queries, ids, rows, k)
-                yield pa.RecordBatch.from_pydict({"query_id": query_ids[q], "score": distance, "vec_id": ids[r]})
+    def unpacked(block):
+        return np.frombuffer(block["ids"], dtype="<i8"), np.frombuffer(block["vectors"], dtype="<f8").reshape(-1, block["dims"])
+
+    def tiles(group):
+        def search(batches):
+            for batch in batches:
+                for block in batch.to_pylist():
+                    ids, rows = unpacked(block)
+                    for query_ids, queries in (unpacked(b) for b in group.value if b["dims"] == block["dims"]):
+                        q, r, distance = nearest_in_tile(query_ids, queries, ids, rows, k)
+                        yield pa.RecordBatch.from_pydict({"query_id": query_ids[q], "score": distance, "vec_id": ids[r]})
+
+        return search
 
     def merge(batches):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for query, found in groupby(rows, key=itemgetter(0)):
-            best = heapq.nsmallest(k, (row[1:] for row in found))
+            nearest: dict[int, float] = {}
+            for _, score, vec_id in found:
+                nearest[vec_id] = min(score, nearest.get(vec_id, score))
+            best = heapq.nsmallest(k, ((score, vec_id) for vec_id, score in nearest.items()))
             yield pa.RecordBatch.from_pydict({
                 "query_id": pa.array([query] * len(best), pa.int64()), "rank": pa.array(range(1, len(best) + 1), pa.int32()),
                 "vec_id": pa.array([i for _, i in best], pa.int64()), "score": pa.array([s for s, _ in best], pa.float64())})
 
-    query_blocks = packed_vectors(queries, QUERIES).toDF("query_dims", "query_ids", "queries")
-    found = packed_vectors(candidates, CANDIDATES).crossJoin(query_blocks).mapInArrow(
-        tiles, "query_id bigint, score double, vec_id bigint")
+    spark, kind = candidates.sparkSession, "query_id bigint, score double, vec_id bigint"
+    query_blocks = stored(packed_vectors(queries, QUERIES), "query-blocks")
+    found = spark.createDataFrame([], kind)
+    for group in block_groups(query_blocks):
+        found = found.union(packed_vectors(candidates, CANDIDATES).mapInArrow(tiles(spark.sparkContext.broadcast(group)), kind))
     return (found.repartition("query_id").sortWithinPartitions("query_id")
             .mapInArrow(merge, "query_id bigint, rank int, vec_id bigint, score double"))
 

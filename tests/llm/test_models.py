@@ -215,6 +215,8 @@ def test_neighbours_equal_those_of_all_distances(spark):
     expected = [(q, n + 1, i, d) for q in range(0, 300, 50) for n, (d, i) in enumerate(sorted(
         (float(np.sqrt(((v[q] - v[i]) ** 2).sum())), i) for i in range(300) if i != q)[:7])]
     assert [tuple(x) for x in found] == expected
+    twice = nearest_neighbours(df.union(df).union(df), df.where("vec_id % 50 = 0").union(df.where("vec_id = 0")), k=7)
+    assert [tuple(x) for x in twice.orderBy("query_id", "rank").collect()] == expected
     assert nearest_neighbours(df.limit(0), df).count() == nearest_neighbours(df, df.limit(0)).count() == 0
 
 
