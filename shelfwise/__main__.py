@@ -17,7 +17,7 @@ import importlib
 
 MODULES = ["shelfwise.plans.transforms", "shelfwise.plans.load", "shelfwise.plans.marts",
            "shelfwise.plans.reports", "shelfwise.plans.checks", "shelfwise.plans.recommend",
-           "shelfwise.plans.readers", "shelfwise.plans.daily",
+           "shelfwise.plans.readers", "shelfwise.plans.catalogue", "shelfwise.plans.daily",
            "shelfwise.streaming.daily_counts", "shelfwise.streaming.incremental"]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import clean_review_text
 from shelfwise.plans.transforms import PROCESSED_REVIEWS_SQL, processed, squeeze_sql
 from shelfwise.schemas import VERSION_COLUMN
-from shelfwise.session import run_dir
+from shelfwise.sources.tables import stored
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 CHUNK = 256          # books of one user that are paired in one row
@@ -23,13 +23,6 @@ TOLERANCE = 1e-4     # largest error of an adjusted rating
 MAX_STEPS = 500
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder and read it back, so that later steps don't compute it again."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def readers_also_reviewed(reviews: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
     """For each book, the ``k`` other books whose reviewers overlap most with its own.
 
@@ -38,10 +31,10 @@ def readers_also_reviewed(reviews: DataFrame, k: int = 10, least_common: int = 2
     chunks, and each two chunks are a row of their own: the pairs of a user with very many
     books spread over many tasks, and none is left out.
     """
-    read = _stored(reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL").select("user_id", "book_id").distinct(), "reviewed-books")
+    read = stored(reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL").select("user_id", "book_id").distinct(), "reviewed-books")
     readers = read.groupBy("book_id").agg(F.count("*").alias("readers"))
     active = read.groupBy("user_id").agg(F.count("*").alias("books")).where("books > 1")
-    chunks = _stored(
+    chunks = stored(
         read.join(active, "user_id")
         .withColumn("chunk", F.pmod(F.xxhash64("book_id"), F.ceil(F.col("books") / CHUNK)))
         .groupBy("user_id", "chunk").agg(F.collect_list("book_id").alias("books")), "book-chunks")
@@ -72,7 +65,7 @@ def leniency_adjusted_book_ratings(reviews: DataFrame, penalty: float = PENALTY,
     the system is at least ``penalty``, so no offset is further off than the length of the
     residual divided by ``penalty``: the search ends when that is below ``tolerance``.
     """
-    rated = _stored(reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL AND review_rating IS NOT NULL")
+    rated = stored(reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL AND review_rating IS NOT NULL")
                     .groupBy("user_id", "book_id").agg(F.avg("review_rating").alias("rating")), "book-ratings")
     mean = rated.agg(F.avg("rating")).first()[0] or 0.0
 
@@ -83,7 +76,7 @@ def leniency_adjusted_book_ratings(reviews: DataFrame, penalty: float = PENALTY,
 
     deviations = rated.withColumn("value", F.col("rating") - mean)
     books = deviations.groupBy("book_id").agg(F.count("*").alias("raters"), F.avg("rating").alias("mean_rating"), F.sum("value").alias("total"))
-    state = _stored(
+    state = stored(
         books.join(users_share(deviations), "book_id")
         .withColumn("residual", F.col("total") - F.col("passed_on"))
         .select("book_id", "raters", "mean_rating", F.lit(0.0).alias("offset"), "residual",
@@ -96,7 +89,7 @@ def leniency_adjusted_book_ratings(reviews: DataFrame, penalty: float = PENALTY,
         if not error or error <= tolerance * penalty:
             return state.select("book_id", "raters", "mean_rating", (F.col("offset") + mean).alias("adjusted_rating"))
         sent = rated.join(state.select("book_id", F.col("direction").alias("value")), "book_id")
-        moved = _stored(state.join(users_share(sent), "book_id").withColumn(
+        moved = stored(state.join(users_share(sent), "book_id").withColumn(
             "image", (F.col("raters") + penalty) * F.col("direction") - F.col("passed_on")).drop("passed_on"), "book-offsets")
         step = size / moved.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         moved = (moved.withColumn("offset", F.col("offset") + step * F.col("direction"))
@@ -116,7 +109,7 @@ def book_review_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
     """
     words = (reviews.where("book_id IS NOT NULL")
              .select("book_id", F.explode(F.regexp_extract_all(F.lower("review_text"), F.lit(WORD), F.lit(0))).alias("word")))
-    counts = _stored(words.groupBy("book_id", "word").agg(F.count("*").alias("occurrences")), "book-words")
+    counts = stored(words.groupBy("book_id", "word").agg(F.count("*").alias("occurrences")), "book-words")
     spread = counts.groupBy("word").agg(F.count("*").alias("books_with_word"))
     books = counts.agg(F.count_distinct("book_id")).first()[0]
     scored = (counts.join(spread, "word")
@@ -154,7 +147,7 @@ def reviewer_retention(reviews: DataFrame) -> DataFrame:
     Every cohort has a row for each month up to the last one with reviews, also for those
     in which none of its users was active.
     """
-    months = _stored(reviews.where("user_id IS NOT NULL").select(
+    months = stored(reviews.where("user_id IS NOT NULL").select(
         "user_id", F.to_date(F.date_trunc("month", VERSION_COLUMN)).alias("month")).distinct(), "active-months")
     cohorts = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
     active = (months.join(cohorts, "user_id").groupBy("cohort_month", "month").agg(F.count("*").alias("active_users")))

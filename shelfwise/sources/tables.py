@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfwise.operators.merge import upsert
+from shelfwise.session import run_dir
 
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
@@ -134,6 +135,13 @@ class Warehouse:
         return self.replace(name, upsert(self.read(name, before=version), staged, key), version)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of this run and read it back, so that later steps don't compute it again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
     """Save ``df`` as catalog table ``table`` at ``path``, bucketed and sorted on ``key``.
 
