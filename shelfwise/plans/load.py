@@ -294,20 +294,30 @@ def append_batches(rows: DataFrame, path: str, batch_column: str) -> None:
     Every batch lands in its own ``<batch_column>=<value>`` folder, so the
     batch column itself is not written and each written file carries its own
     header.  An empty batch writes nothing and earlier files are never
-    touched.  All batches go out in one job: a large batch is written by many
-    tasks, not one.
+    touched.  All batches go out in one job.  Rows are gathered by batch first: a small batch
+    is one file, a large one is split among tasks.
     """
-    (rows.write.mode("append").options(**writer_options(NULL_MARKER))
+    (rows.hint("rebalance", batch_column).write.mode("append").options(**writer_options(NULL_MARKER))
      .partitionBy(batch_column).csv(path))
 
 
+def landing_order(files: DataFrame) -> DataFrame:
+    """A name for each landing file, ``batch``, that sorts by landing time, then ``file_id``."""
+    return files.select("file_id", F.concat_ws("-", F.date_format("modified_at", "yyyyMMdd'T'HHmmss.SSSSSS"),
+                                               F.format_string("%020d", "file_id")).alias("batch"))
+
+
 def append_review_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every landed batch (landing file) of raw reviews to the entity's
-    growing CSV data set and read the data set back."""
+    growing CSV data set and read the data set back.
+
+    The names of the batches' folders sort in landing order.  Rows whose file isn't listed come last.
+    """
     path = f"{run_dir(spark, 'append_review_batches')}/reviews.csv"
     raw = source_table(spark, source_dir, "review_versions").select(
         *RAW_REVIEWS.fieldNames(), "file_id")
-    append_batches(raw, path, "file_id")
+    batches = raw.join(landing_order(source_table(spark, source_dir, "landing_files")), "file_id", "left")
+    append_batches(batches.select(*RAW_REVIEWS.fieldNames(), F.coalesce("batch", F.lit("unlisted")).alias("batch")), path, "batch")
     return csv_load_typed(spark, path, RAW_REVIEWS).select(*RAW_REVIEWS.fieldNames())
 
 
