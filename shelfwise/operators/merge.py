@@ -32,3 +32,13 @@ def upsert(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     columns = target.columns
     return append_rows(delete_matching(target, staged, key).select(*columns),
                        staged.select(*columns))
+
+
+def last_merge(staged: DataFrame, key: str, merge: str) -> DataFrame:
+    """What several staged batches leave when merged in the order of their ``merge`` column.
+
+    Each key has the rows of the last batch that holds it; rows without a key all stay.
+    """
+    last = staged.groupBy(key).agg(F.max(merge).alias("_last"))
+    return (staged.join(last, on=key, how="left")
+            .where(F.col("_last").isNull() | (F.col(merge) == F.col("_last"))).select(*staged.columns).drop(merge))

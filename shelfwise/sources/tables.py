@@ -1,14 +1,20 @@
 """Warehouse tables stored as versioned Parquet folders.
 
-Each table lives under ``<root>/<name>/`` with one folder per written
-version (``v00000001-<token>``).  A write always goes to a new folder and
-becomes current only when Spark's job commit has written its ``_SUCCESS``
-marker, so a failed or interrupted write (a lost executor, a killed job)
-leaves the previous version current and readers never see half a table.
+Each table lives under ``<root>/<name>/`` with one folder per write
+(``v00000001-<token>``).  A write always goes to a new folder and counts only
+when Spark's job commit has written its ``_SUCCESS`` marker, so a failed or
+interrupted write (a lost executor, a killed job) changes nothing and readers
+never see half a table.
+
+A folder holds the whole table, or the rows of one merge: these are named for
+the merge's key (``v00000002-<token>-by-author_id``).  Reading takes the last whole
+version and replaces the keys merged since, so a small batch writes its own size
+and not the table's.  Once the merges outgrow ``MERGED_SHARE`` of the table, the next
+one writes it whole.
+
 Nothing is ever deleted: replacing a table adds a version.  A replayed
 streaming batch writes its version number again in a new folder; the newest
-committed folder of the highest version is current, and a replay holds the
-same rows.  One writer per table is assumed.
+committed folder of a number counts.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -17,12 +23,15 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.merge import upsert
+from shelfwise.operators.merge import last_merge, upsert
 from shelfwise.session import run_dir
 
-_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+(?:-by-(\w+))?$")
+# Bytes in merges, as a share of the last whole version, above which a merge writes the table whole.
+MERGED_SHARE = 0.5
 
 
 class Warehouse:
@@ -42,6 +51,10 @@ class Warehouse:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
+    def _bytes(self, path: str) -> int:
+        fs, hpath = self._fs(path)
+        return fs.getContentSummary(hpath).getLength()
+
     def _committed(self, name: str) -> list[tuple[int, int, str]]:
         """(version, commit time, folder) of every committed version, oldest first."""
         fs, base = self._fs(f"{self.root}/{name}")
@@ -60,44 +73,58 @@ class Warehouse:
                               folder))
         return sorted(found)
 
-    # -- public API ----------------------------------------------------------
-    def current_version(self, name: str, before: int | None = None) -> int | None:
-        """The newest committed version number (optionally older than ``before``)."""
-        found = self._current(name, before)
-        return found[0] if found else None
+    def _parts(self, name: str) -> tuple[str | None, list[str], str | None]:
+        """The last whole version's folder, those of the merges since, and the merges' key."""
+        whole, merges, key = None, [], None
+        for folder in {number: folder for number, _, folder in self._committed(name)}.values():
+            path, merged_by = f"{self.root}/{name}/{folder}", _VERSION.match(folder).group(2)
+            if merged_by:
+                merges.append(path)
+                key = merged_by
+            else:
+                whole, merges, key = path, [], None
+        return whole, merges, key
 
-    def _current(self, name: str, before: int | None = None):
-        committed = [c for c in self._committed(name) if before is None or c[0] < before]
-        return committed[-1] if committed else None
+    # -- public API ----------------------------------------------------------
+    def current_version(self, name: str) -> int | None:
+        """The number of the last committed write."""
+        committed = self._committed(name)
+        return committed[-1][0] if committed else None
 
     def versions(self, name: str) -> list[str]:
         """Folders of all committed versions, oldest first."""
         return [f"{self.root}/{name}/{folder}" for _, _, folder in self._committed(name)]
 
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self._parts(name)[0] is not None
 
-    def path(self, name: str, before: int | None = None) -> str:
-        """Folder of the current version (format-agnostic)."""
-        found = self._current(name, before)
-        if found is None:
+    def path(self, name: str) -> str:
+        """Folder of the last whole version (format-agnostic)."""
+        whole = self._parts(name)[0]
+        if whole is None:
             raise FileNotFoundError(f"warehouse table {name!r} does not exist under {self.root}")
-        return f"{self.root}/{name}/{found[2]}"
+        return whole
 
     def new_version_path(self, name: str, version: int | None = None) -> str:
         """A fresh folder for the table's next (or the given) version."""
         if version is None:
-            committed = self._committed(name)
-            version = max((c[0] for c in committed), default=0) + 1
+            version = (self.current_version(name) or 0) + 1
         return f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, before))
-
-    def read_or_empty(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        if self._current(name, before) is None:
-            return self.spark.createDataFrame([], schema)
-        return self.read(name, before)
+    def read(self, name: str) -> DataFrame:
+        """The table as of its last committed write."""
+        table = self.spark.read.parquet(self.path(name))
+        _, merges, key = self._parts(name)
+        if not merges:
+            return table
+        merged = self.spark.read.schema(table.schema).parquet(*merges)
+        if len(merges) > 1:
+            number = F.regexp_extract("_metadata.file_path", r"/v(\d{8})-[^/]*/[^/]*$", 1)
+            merged = last_merge(merged.withColumn("_merge", number), key, "_merge")
+        return upsert(table, merged, key)
+
+    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
 
     def replace(self, name: str, df: DataFrame, version: int | None = None,
                 partition_by: list[str] | None = None) -> str:
@@ -110,29 +137,40 @@ class Warehouse:
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Add rows to the current version, creating the table if absent.
+        """Add rows to the table, creating it if absent.
 
-        Appending adds files next to the current ones and removes nothing.
-        Unlike ``replace`` it is not all-or-nothing: a failed append can leave
-        part of its rows behind, so use ``replace`` where that matters.
+        Appending adds files next to the current ones and removes nothing; a table
+        with merges is written whole first.  Unlike ``replace`` it is not
+        all-or-nothing: a failed append can leave part of its rows behind, so use
+        ``replace`` where that matters.
         """
-        if not self.exists(name):
+        whole, merges, _ = self._parts(name)
+        if whole is None:
             return self.replace(name, df)
-        path = self.path(name)
+        path = self.compact(name) if merges else whole
         df.write.mode("append").parquet(path)
         return path
 
-    def upsert(self, name: str, staged: DataFrame, key: str, schema: T.StructType,
-               version: int | None = None) -> str:
+    def upsert(self, name: str, staged: DataFrame, key: str, schema: T.StructType) -> str:
         """Merge ``staged`` into the table by ``key``; staged rows win.
 
-        The merge reads the current version and writes a new one; the old
-        version stays current until the new write has committed.
+        Writes the staged rows alone, or the whole table if earlier merges have
+        outgrown ``MERGED_SHARE`` of it or were made by another key.
         """
-        if self._current(name, before=version) is None:
+        staged = staged.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
+        whole, merges, merged_by = self._parts(name)
+        if whole is None:
             # Nothing stored yet: the merge is the staged batch itself.
-            return self.replace(name, staged.select(*schema.fieldNames()), version)
-        return self.replace(name, upsert(self.read(name, before=version), staged, key), version)
+            return self.replace(name, staged)
+        if merges and (merged_by != key or sum(map(self._bytes, merges)) > MERGED_SHARE * self._bytes(whole)):
+            return self.replace(name, upsert(self.read(name), staged, key))
+        path = f"{self.new_version_path(name)}-by-{key}"
+        staged.write.parquet(path)
+        return path
+
+    def compact(self, name: str) -> str:
+        """Write the table whole, so that reading it merges nothing."""
+        return self.replace(name, self.read(name))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,9 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfwise.operators.merge import upsert
 from shelfwise.schemas import USERS
 from shelfwise.sources.csv import csv_append, csv_load_typed, csv_sink
 from shelfwise.sources.tables import Warehouse
@@ -127,3 +129,36 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     csv_sink(df.select(*df.columns[1:]), str(tmp_path / "short"))
     with pytest.raises(ValueError):
         csv_load_typed(spark, str(tmp_path / "short"), USERS)
+
+
+def test_merges_write_their_own_rows_and_read_as_one_table(spark, tmp_path):
+    wh, schema = Warehouse(spark, str(tmp_path / "wh")), StructType.fromDDL("k long, v string")
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), schema)
+
+    expected = rows(*((i, "old") for i in range(5000)), (None, "no key"))
+    wh.replace("t", expected)
+    batches = [rows((1, "a"), (1, "a"), (9000, "new")), rows((None, "x"), (2, "b")), rows((1, "c"), (9000, "newer"))]
+    for staged in batches:
+        path = wh.upsert("t", staged, "k", schema)
+        assert spark.read.parquet(path).count() == staged.count()
+        expected = upsert(expected, staged, "k")
+        assert canonical(wh.read("t").collect()) == canonical(expected.collect())
+    # An interrupted merge doesn't count.
+    os.makedirs(tmp_path / "wh" / "t" / "v00000009-0123abcd-by-k")
+    assert canonical(wh.read("t").collect()) == canonical(expected.collect())
+    # Appended rows replace nothing, though their key was merged before.
+    wh.append("t", rows((1, "second")))
+    assert canonical(wh.read("t").collect()) == canonical([*expected.collect(), (1, "second")])
+
+
+def test_table_is_written_whole_once_merges_outgrow_it(spark, tmp_path):
+    wh, schema = Warehouse(spark, str(tmp_path / "wh")), StructType.fromDDL("k long, v string")
+    sizes = []
+    for batch in range(4):
+        path = wh.upsert("t", spark.createDataFrame([(batch, "v"), (99, str(batch))], schema), "k", schema)
+        sizes.append(spark.read.parquet(path).count())
+    # The first batch is the table, the second a merge of about its size, the third the whole table again.
+    assert sizes == [2, 2, 4, 2]
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(0, "v"), (1, "v"), (2, "v"), (3, "v"), (99, "3")]
