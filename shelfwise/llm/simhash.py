@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -19,6 +20,7 @@ SPACE = re.compile(rb"[\t-\r ]")
 PIECE = 1 << 20          # bytes of a text split at once
 BUCKET = 64              # fingerprints that a tree should hold on average at most
 BLOCK_ROWS = 200_000     # rows searched at once
+CROWDED = 1 << 14        # fingerprints above which a tree is dealt to smaller ones
 
 
 def word_pieces(text: bytes):
@@ -62,19 +64,21 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             .mapInArrow(run, "doc_id bigint, fingerprint bigint"))
 
 
-def band_masks(n_fingerprints: int, radius: int) -> list[int]:
+def band_masks(n_fingerprints: int, radius: int, agreed: int = 0) -> list[int]:
     """Bit masks such that two fingerprints within ``radius`` agree on at least one.
 
     With ``radius + k`` blocks of bits, at least ``k`` blocks are untouched by
     ``radius`` differences, so each choice of ``k`` blocks is a mask.  ``k`` grows
-    with the number of fingerprints, which keeps the trees small.
+    with the number of fingerprints, which keeps the trees small.  Bits in ``agreed``
+    are the same in all of them: the others are dealt to blocks, and each mask has both.
     """
+    free = [1 << bit for bit in range(64) if not agreed >> bit & 1]
     k = 1
-    while k < 64 - radius and n_fingerprints > BUCKET << (64 * k // (radius + k)):
+    while k < len(free) - radius and n_fingerprints > BUCKET << (len(free) * k // (radius + k)):
         k += 1
-    edges = np.linspace(0, 64, radius + k + 1).round().astype(int).tolist()
-    blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(blocks, k)]
+    edges = np.linspace(0, len(free), radius + k + 1).round().astype(int).tolist()
+    blocks = [sum(free[a:b]) for a, b in zip(edges, edges[1:])]
+    return [agreed + sum(chosen) for chosen in combinations(blocks, k)]
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,16 +150,42 @@ def group_trees(tree: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarray
     return group
 
 
-def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
+def signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def deal_to_trees(prints: DataFrame, radius: int, crowded: int) -> DataFrame:
+    """Fingerprints by tree: ``mask``, ``bits`` (the tree's value under the mask), ``fingerprint``, ``node``.
+
+    A tree of more than ``crowded`` fingerprints, such as the many versions of one template, is
+    dealt again by masks over the bits that may still differ.  Any two within ``radius`` meet
+    in one of the smaller trees too, so no link is lost.
+    """
+    def deal(rows: DataFrame, masks) -> DataFrame:
+        return (rows.select(F.explode(masks).alias("mask"), "fingerprint", "node")
+                .select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint", "node"))
+
+    dealt, parts = deal(prints, F.array(*(F.lit(signed(m)).cast("long") for m in band_masks(prints.count(), radius)))), []
+    while True:
+        large = stored(dealt.groupBy("mask", "bits").count().where(F.col("count") > crowded), "crowded-trees")
+        # One row a mask, however many fingerprints there are.
+        finer = {r["mask"]: band_masks(r["n"], radius, r["mask"] % (1 << 64))
+                 for r in large.groupBy("mask").agg(F.max("count").alias("n")).collect() if 64 - (r["mask"] % (1 << 64)).bit_count() > radius}
+        if not finer:
+            return reduce(DataFrame.union, parts, dealt)
+        split = large.where(F.col("mask").isin(list(finer))).select("mask", "bits")
+        parts.append(dealt.join(split, ["mask", "bits"], "left_anti"))
+        masks = prints.sparkSession.createDataFrame([(m, [signed(f) for f in fs]) for m, fs in finer.items()], "mask long, finer array<long>")
+        dealt = stored(deal(dealt.join(split, ["mask", "bits"], "left_semi").join(F.broadcast(masks), "mask").drop("mask"), F.col("finer")).distinct(), "finer-trees")
+
+
+def fingerprint_links(prints: DataFrame, radius: int, crowded: int = CROWDED) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``radius`` bits.
 
     ``prints`` holds distinct fingerprints with a ``node`` number each.  Every
     mask deals the fingerprints to small trees; a task searches whole trees and
     returns one link a fingerprint at most, not all pairs.
     """
-    masks = band_masks(prints.count(), radius)
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-
     def search(batches):
         def links(rows):
             tree = np.cumsum(np.append(0, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])))
@@ -177,11 +207,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
         if held.shape[1]:
             yield links(held)
 
-    bands = F.explode(F.array(*(
-        F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-        for i, m in enumerate(signed)))).alias("band")
-    return (prints.select(bands, "fingerprint", "node").select("band.*", "fingerprint", "node")
-            .repartition("band", "bits").sortWithinPartitions("band", "bits")
+    return (deal_to_trees(prints, radius, crowded).repartition("mask", "bits").sortWithinPartitions("mask", "bits")
             .mapInArrow(search, "a bigint, b bigint"))
 
 

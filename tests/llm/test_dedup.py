@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.components import connected_components
 from shelfwise.llm.exact_dedup import exact_duplicates
 from shelfwise.llm.line_dedup import dedup_lines
-from shelfwise.llm.simhash import band_masks, group_trees, near_duplicates
+from shelfwise.llm.simhash import band_masks, deal_to_trees, fingerprint_links, group_trees, near_duplicates
 from shelfwise.llm.substring_dedup import dedup_substrings
 
 
@@ -90,6 +90,24 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(docs, texts):
     assert len(set(group.values())) < len(group)
 
 
+def test_crowded_trees_are_split_without_losing_a_link(spark):
+    # Variants of one template, at up to eight bits from it, and unrelated fingerprints.
+    r = np.random.default_rng(3)
+    flips = np.uint64(1) << r.integers(0, 64, (1500, 8)).astype(np.uint64)
+    flips[np.arange(8) >= r.integers(1, 9, (1500, 1))] = 0
+    prints = np.unique(np.append(np.bitwise_xor.reduce(flips, axis=1) ^ np.uint64(0xF0E1D2C3B4A59687), r.integers(0, 1 << 63, 200, dtype=np.uint64)))
+    table = spark.createDataFrame([(int(p), i) for i, p in enumerate(prints.view(np.int64))], "fingerprint long, node long")
+    sizes = [deal_to_trees(table, 4, crowded).groupBy("mask", "bits").count().agg(F.max("count")).first()[0] for crowded in (300, 1 << 14)]
+    assert sizes[0] <= 300 < sizes[1]
+    found = {tuple(x) for x in connected_components(fingerprint_links(table, 4, 300)).collect()}
+    near = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    group = np.arange(len(prints))
+    while (lower := np.where(near, group, len(prints)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    assert {(n, g) for n, g in found if n != g} == {(i, int(g)) for i, g in enumerate(group) if i != g}
+    assert len(set(group.tolist())) > 200
+
+
 def test_trees_find_all_links_within_the_radius():
     r = np.random.default_rng(1)
     centres = r.integers(0, 1 << 63, 20, dtype=np.uint64)
