@@ -18,32 +18,47 @@ from shelfwise.sources.tables import stored
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 CHUNK = 256          # books of one user that are paired in one row
+TASK_PAIRS = 1 << 20  # pairs of books that one task forms or counts
 PENALTY = 5.0        # weight of the squared offsets
 TOLERANCE = 1e-4     # largest error of an adjusted rating
 MAX_STEPS = 500
 
 
-def readers_also_reviewed(reviews: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
-    """For each book, the ``k`` other books whose reviewers overlap most with its own.
+def book_pairs(read: DataFrame) -> DataFrame:
+    """Every two books ``a < b`` of one user, once for each user who has both.
 
-    The overlap is the share of common reviewers among all reviewers of the two books
-    (Jaccard similarity).  Pairs are formed per user.  A user's books are first dealt to
-    chunks, and each two chunks are a row of their own: the pairs of a user with very many
-    books spread over many tasks, and none is left out.
+    ``read`` has distinct rows of ``user_id`` and ``book_id``.  A user's books are first dealt
+    to chunks, and each two chunks are a row of their own: the pairs of a user with very many
+    books spread over many tasks, and none is left out.  Few bytes of books make very many
+    pairs, so both these rows and the pairs are dealt to tasks by the number of pairs,
+    ``TASK_PAIRS`` for each.  Equal pairs end up in one task.
     """
-    read = stored(reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL").select("user_id", "book_id").distinct(), "reviewed-books")
-    readers = read.groupBy("book_id").agg(F.count("*").alias("readers"))
     active = read.groupBy("user_id").agg(F.count("*").alias("books")).where("books > 1")
     chunks = stored(
         read.join(active, "user_id")
         .withColumn("chunk", F.pmod(F.xxhash64("book_id"), F.ceil(F.col("books") / CHUNK)))
         .groupBy("user_id", "chunk").agg(F.collect_list("book_id").alias("books")), "book-chunks")
     others = chunks.select("user_id", F.col("chunk").alias("other_chunk"), F.col("books").alias("others"))
-    common = (chunks.join(others, "user_id").where("chunk <= other_chunk")
-              .select("chunk", "other_chunk", F.explode("books").alias("x"), "others")
-              .select("chunk", "other_chunk", "x", F.explode("others").alias("y"))
-              .where("x < y OR (x > y AND chunk < other_chunk)")
-              .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("common_reviewers"))
+    pairs = active.agg(F.sum(F.expr("books * (books - 1) div 2"))).first()[0] or 0
+    tasks = 1 + pairs // TASK_PAIRS
+    return (chunks.join(others, "user_id").where("chunk <= other_chunk")
+            .repartition(tasks, "user_id", "chunk", "other_chunk")
+            .select("chunk", "other_chunk", F.explode("books").alias("x"), "others")
+            .select("chunk", "other_chunk", "x", F.explode("others").alias("y"))
+            .where("x < y OR (x > y AND chunk < other_chunk)")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .repartition(tasks, "a", "b"))
+
+
+def readers_also_reviewed(reviews: DataFrame, k: int = 10, least_common: int = 2) -> DataFrame:
+    """For each book, the ``k`` other books whose reviewers overlap most with its own.
+
+    The overlap is the share of common reviewers among all reviewers of the two books
+    (Jaccard similarity).  Pairs are formed per user (see ``book_pairs``).
+    """
+    read = stored(reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL").select("user_id", "book_id").distinct(), "reviewed-books")
+    readers = read.groupBy("book_id").agg(F.count("*").alias("readers"))
+    common = (book_pairs(read).groupBy("a", "b").agg(F.count("*").alias("common_reviewers"))
               .where(F.col("common_reviewers") >= least_common))
     similar = (common.join(readers.toDF("a", "a_readers"), "a").join(readers.toDF("b", "b_readers"), "b")
                .withColumn("similarity", F.col("common_reviewers") / (F.col("a_readers") + F.col("b_readers") - F.col("common_reviewers")))

@@ -28,6 +28,14 @@ def test_a_user_with_very_many_books_loses_no_pair(spark, monkeypatch):
     assert found.count() == 30 * 29 and found.where("common_reviewers <> 2 OR similarity <> 1").count() == 0
 
 
+def test_pairs_of_a_few_users_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(readers, "CHUNK", 4)
+    monkeypatch.setattr(readers, "TASK_PAIRS", 200)
+    pairs = readers.book_pairs(spark.range(120).selectExpr("id % 2 AS user_id", "id div 2 AS book_id"))
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2 * 60 * 59 // 2 and max(per_task) < 3 * 200
+
+
 def exact_ratings(rows, penalty=5.0):
     users, books = sorted({u for u, _, _ in rows}), sorted({b for _, b, _ in rows})
     n = len(users) + len(books)
