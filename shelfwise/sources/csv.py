@@ -115,7 +115,8 @@ def bind_by_name(rows: DataFrame, schema: T.StructType, file_column: str = "file
     has_header = F.when(F.col("_header").isNull(), F.raise_error(F.lit(
         f"a landed file doesn't have the columns {', '.join(schema.fieldNames())}"))).otherwise(F.lit(True))
     others = [c for c in rows.columns if not c.startswith("_c")]
-    return rows.where(~is_header).join(headers, file_column, "left").where(has_header).select(
+    # One row a file: broadcast, so that the rows themselves aren't shuffled to meet it.
+    return rows.where(~is_header).join(F.broadcast(headers), file_column, "left").where(has_header).select(
         *(F.element_at(values, F.array_position("_header", f.name).cast("int")).cast(f.dataType).alias(f.name) for f in schema.fields), *others)
 
 

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from shelfwise.schemas import AUTHORS
 from shelfwise.session import run_dir
+from shelfwise.sources.csv import bind_by_name, text_schema
 from shelfwise.sources.landing import read_landed_csv
 from shelfwise.sources.tables import Warehouse
 from shelfwise.streaming.incremental import incremental_load
@@ -42,3 +44,14 @@ def test_columns_are_bound_by_name_in_every_file(spark, tmp_path, how):
 def test_a_file_that_does_not_fit_stops_the_load(spark, tmp_path, how, text):
     with pytest.raises(Exception, match="(?i)columns|malformed|cast|failed"):
         load(spark, how, land(tmp_path, USUAL, text)).collect()
+
+
+def test_rows_stay_where_they_are_to_meet_their_header(spark, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = (spark.read.schema(text_schema(AUTHORS)).option("recursiveFileLookup", "true").csv(land(tmp_path, USUAL))
+                .selectExpr("*", "xxhash64(_metadata.file_path) AS file_id"))
+        plan = bind_by_name(read, AUTHORS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
