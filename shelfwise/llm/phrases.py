@@ -1,19 +1,25 @@
 """Find phrases whose words occur together more often than chance.
 
-Texts are dealt to shards as they lie.  A shard turns its text into word numbers and
-builds an FM-index over them.  Starting from single words, intervals of the
-Burrows-Wheeler transform are extended to the left, so that each step gives all longer
-phrases with their counts at once; the intervals inside a phrase's interval are its
-extensions to the right.  Counts are summed over the shards.
+Words are dealt to shards, rare ones first, and a phrase belongs to the first shard that
+one of its words has.  Each shard gets the text around its own words, so all places of a
+phrase meet in one shard, and only phrases that are frequent leave it.  Common words
+come last: their shards get only text made of words as common.
+
+A shard turns its text into word numbers and builds an FM-index over them.  Starting from
+single words, intervals of the Burrows-Wheeler transform are extended to the left, so
+that each step gives all longer phrases with their counts at once; the intervals inside a
+phrase's interval are its extensions to the right.
 
 A frequent phrase holds only frequent words and pairs of words.  Two passes over the
-texts count these first, and shards index only text made of them.  They are looked up in
+texts count these first, and shards get only text made of them.  They are looked up in
 bit maps of a fixed size: a wrongly set bit costs time, never a phrase.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +34,13 @@ from shelfwise.llm.words import numbered_words
 from shelfwise.session import source_table
 
 BLOCK = 1 << 21     # words that are counted at once
-SHARD = 1 << 20     # words that are indexed at once, from as many blocks as it takes
-MAP_BITS = 27       # a bit map has 2 ** MAP_BITS bits (16 MiB)
+READ = 1 << 18      # words that are searched at once for frequent pairs to deal
+DEALT = 1 << 20     # words that are dealt to shards at once, from as many reads as it takes
+SHARD = 1 << 19     # frequent words in the texts for each shard
+SHARDS = 1 << 12    # most shards of a language
+INDEXED = 1 << 22   # words that are indexed at once; larger shards are counted in parts
+SLOTS = 1 << 20     # words are dealt to shards by the slot that their hash gives
+MAP_BITS = 26       # a bit map has 2 ** MAP_BITS bits (8 MiB)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,6 +119,46 @@ def only_pairs(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.insert(ids[place], after, np.column_stack([ids[place[last] + 1], np.zeros(len(last), ids.dtype)]).ravel())
 
 
+def shards_of_slots(words: DataFrame) -> np.ndarray:
+    """Shard of each slot of words, rare ones first, so that shards have about equally many places.
+
+    ``words`` has the hash ``h`` and the count ``n``; the driver gets one row a slot.
+    """
+    slots = words.groupBy(F.expr(f"cast(h & {SLOTS - 1} as int)").alias("slot")).agg(F.sum("n").alias("n")).toArrow()
+    slot, n = slots["slot"].to_numpy(), slots["n"].to_numpy()
+    order = np.argsort(n, kind="stable")
+    places = np.cumsum(n[order])
+    shards = np.zeros(SLOTS, np.int16)
+    if len(n):
+        shards[slot[order]] = (places - n[order]) * min(SHARDS, 1 + places[-1] // SHARD) // places[-1]
+    return shards
+
+
+def shard_texts(text: np.ndarray, shards: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each shard the parts of the text that hold its phrases, each part followed by 0.
+
+    ``shards`` has the shard of each word, and -1 for 0, which must come last.  A phrase of up to
+    ``longest`` words is found once in the text of the first shard that its words have.
+    """
+    found = []
+    for step in (-1, 1):
+        near = np.flatnonzero(shards >= 0)
+        for distance in range(1, longest):
+            near = near[shards[near + step * distance] >= shards[near]]
+            if distance == 1:
+                found.append(shards[near] * len(text) + near)
+            found.append(shards[near] * len(text) + near + step * distance)
+    places = np.unique(np.concatenate(found))     # in order of shard and place
+    if not len(places):
+        return
+    shard, place = np.divmod(places, len(text))
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(shard)], strict=True):
+        own = place[start:end]
+        after = np.flatnonzero(np.diff(own, append=len(text) + 1) != 1) + 1
+        yield int(shard[start]), np.insert(text[own], after, 0)
+
+
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Counts of all words (``lang``, ``phrase``, ``size``, ``n``), and of the longer phrases found ``least`` times.
 
@@ -132,35 +183,71 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     pairs = docs.mapInArrow(count_pairs, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     pair_map = spark.sparkContext.broadcast(bit_map(pairs))
 
+    slot_shards = spark.sparkContext.broadcast(shards_of_slots(words.where(F.col("n") >= least).select(F.xxhash64("lang", "phrase").alias("h"), "n")))
+
+    def word_shards(lang, words):
+        shards = slot_shards.value[(word_hashes(lang, words) & np.uint64(SLOTS - 1)).astype(np.int64)].astype(np.int64)
+        shards[0] = -1
+        return shards
+
+    def deal_text(batches):
+        def deal(lang, words, parts):
+            text = np.concatenate(parts)
+            rows = []
+            for shard, own in shard_texts(text, word_shards(lang, words)[text], longest):
+                used, numbers = np.unique(own, return_inverse=True)
+                rows.append((shard, b" ".join([words[i - 1] for i in used[1:]]), numbers.astype(np.int32).tobytes()))
+            shards, names, texts = zip(*rows, strict=True) if rows else ((), (), ())
+            return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(rows), pa.string()), "shard": pa.array(shards, pa.int32()),
+                                               "words": pa.array(names, pa.binary()), "text": pa.array(texts, pa.binary())})
+
+        # Each read has word numbers of its own; the words that are left get common ones.
+        left: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+        for lang, words, ids in numbered_words(batches, READ):
+            place, pair = frequent_pairs(ids, word_hashes(lang, words), word_map.value)
+            text = only_pairs(ids, place[marked(pair_map.value, pair)])
+            common, parts = left.setdefault(lang, ({}, []))
+            used = np.unique(text)
+            numbers = np.zeros(len(words) + 1, np.int64)
+            numbers[used] = [common.setdefault(words[i - 1], len(common) + 1) if i else 0 for i in used]
+            parts.append(numbers[text])
+            if sum(map(len, parts)) >= DEALT:
+                del left[lang]
+                yield deal(lang, list(common), parts)
+        for lang, (common, parts) in left.items():
+            yield deal(lang, list(common), parts)
+
     def count_phrases(batches):
-        def index(lang, words, parts):
+        def index(lang, shard, words, parts, at_least):
             text = np.concatenate(parts)
-            if not len(text):
-                return
             names = pa.array(words, pa.binary())
+            own = word_shards(lang, words) == shard
             for size, places, n in FmIndex(text).phrases(longest):
+                # Phrases without a word of this shard are counted in another one.
+                kept = (n >= at_least) & np.any([own[text[places + i]] for i in range(size)], axis=0)
+                places, n = places[kept], n[kept]
                 columns = [names.take(pa.array(text[places + i] - 1)) for i in range(size)]
                 phrases = pc.binary_join_element_wise(*columns, b" ")
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": phrases,
                                                   "size": pa.array(np.full(len(n), size), pa.int32()), "n": pa.array(n, pa.int64())})
 
-        # Blocks have word numbers of their own; a shard gives the words that are left common ones.
-        shards: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
-        for lang, words, ids in numbered_words(batches, BLOCK):
-            place, pair = frequent_pairs(ids, word_hashes(lang, words), word_map.value)
-            text = only_pairs(ids, place[marked(pair_map.value, pair)])
-            common, parts = shards.setdefault(lang, ({}, []))
-            used = np.unique(text)
-            numbers = np.zeros(len(words) + 1, np.int64)
-            numbers[used] = [common.setdefault(words[i - 1], len(common) + 1) if i else 0 for i in used]
-            parts.append(numbers[text])
-            if sum(map(len, parts)) >= SHARD:
-                del shards[lang]
-                yield from index(lang, list(common), parts)
-        for lang, (common, parts) in shards.items():
-            yield from index(lang, list(common), parts)
-
-    phrases = (docs.mapInArrow(count_phrases, "lang string, phrase binary, size int, n bigint").groupBy("lang", "phrase", "size")
+        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
+        for (lang, shard), texts in groupby(rows, lambda row: row[:2]):
+            common, parts, size, at_least = defaultdict(count(1).__next__), [], 0, least
+            for _, _, words, text in texts:
+                if size >= INDEXED:
+                    # Parts of a large shard give all their phrases, as only the sums tell which are frequent.
+                    at_least = 1
+                    yield from index(lang, shard, list(common), parts, at_least)
+                    common, parts, size = defaultdict(count(1).__next__), [], 0
+                numbers = np.array([0, *map(common.__getitem__, words.split(b" "))])
+                parts.append(numbers[np.frombuffer(text, np.int32)])
+                size += len(parts[-1])
+            yield from index(lang, shard, list(common), parts, at_least)
+
+    phrases = (docs.mapInArrow(deal_text, "lang string, shard int, words binary, text binary")
+               .repartition("lang", "shard").sortWithinPartitions("lang", "shard")
+               .mapInArrow(count_phrases, "lang string, phrase binary, size int, n bigint").groupBy("lang", "phrase", "size")
                .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return words, stored(phrases, "phrases")
 

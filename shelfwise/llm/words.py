@@ -59,7 +59,11 @@ def numbered_words(batches: Iterator[pa.RecordBatch], words_at_once: int) -> Ite
                 sizes[lang] += len(words)
             parts.append(np.zeros(1, np.int32))
             if sizes[lang] >= words_at_once:
-                del blocks[lang]
-                yield lang, list(ids)[1:], np.concatenate(parts)
-    for lang, (ids, parts) in blocks.items():
-        yield lang, list(ids)[1:], np.concatenate(parts)
+                block = lang, list(ids)[1:], np.concatenate(parts)
+                del blocks[lang], ids, parts      # a block's table is freed before the block is used
+                yield block
+    while blocks:
+        lang, (ids, parts) = blocks.popitem()
+        block = lang, list(ids)[1:], np.concatenate(parts)
+        del ids, parts
+        yield block

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.divergence import source_divergence
-from shelfwise.llm.phrases import FmIndex, mine_phrases
+from shelfwise.llm import phrases
+from shelfwise.llm.phrases import FmIndex, mine_phrases, shard_texts
 from shelfwise.llm.word_classes import score_texts
 
 
@@ -31,6 +32,20 @@ def test_index_finds_every_phrase_of_every_length():
         assert found == expected
 
 
+def test_every_phrase_is_found_once_in_the_shard_of_its_rarest_word():
+    r = np.random.default_rng(2)
+    for size in (1, 2, 30, 3000):
+        text = np.append(r.integers(0, 9, size), 0)
+        shard_of = np.array([-1, 0, 0, 1, 1, 2, 3, 3, 5])
+        expected = Counter((min(shard_of[list(p)]), *p) for k in range(2, 6) for i in range(len(text) - k + 1) if all(p := tuple(text[i:i + k])))
+        found = Counter()
+        for shard, own in shard_texts(text, shard_of[text], 5):
+            assert own[-1] == 0
+            found.update((shard, *p) for k in range(2, 6) for i in range(len(own) - k + 1)
+                         if all(p := tuple(own[i:i + k])) and shard in shard_of[list(p)])
+        assert found == expected
+
+
 def expected_phrases(rows, longest, least, top):
     counts, total = defaultdict(Counter), Counter()
     for lang, text in rows:
@@ -58,6 +73,14 @@ def test_phrases_equal_those_found_by_counting_all(table):
         assert sorted(map(tuple, mine_phrases(table, 5, least, top).collect())) == expected_phrases(rows, 5, least, top)
 
 
+@pytest.mark.parametrize("indexed", [1 << 22, 500])
+def test_phrases_of_many_shards_and_of_large_ones(docs, monkeypatch, indexed):
+    for name, value in {"BLOCK": 3000, "READ": 700, "DEALT": 1000, "SHARD": 2000, "INDEXED": indexed}.items():
+        monkeypatch.setattr(phrases, name, value)
+    rows = docs.select("lang", "text").collect()
+    assert sorted(map(tuple, mine_phrases(docs, 5, 5, 10_000).collect())) == expected_phrases(rows, 5, 5, 10_000)
+
+
 def test_scores_of_texts(table):
     learn = F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True))
     rows = table.collect()
